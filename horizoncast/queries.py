@@ -10,7 +10,7 @@ return what they wrote, read back.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +19,12 @@ from horizoncast import spec
 from horizoncast.operators import stitch as st
 from horizoncast.operators import store
 from horizoncast.operators.gapfill import gap_fill as fill_gaps
-from horizoncast.plans import history, profile, quality
+from horizoncast.plans import forecasting, history, jobs, profile, quality, registry, training
 from horizoncast.plans.series import aq_grid, aq_series, joined, weather_grid, weather_series
-from horizoncast.session import run_dir
+from horizoncast.session import materialize, run_dir
 from horizoncast.sources import csv_seed, feed, payloads
 from horizoncast.sources.tables import read_table
+from horizoncast.streaming import live_conditions, refresh_stream, stitch_stream
 
 DEFAULT_AS_OF = datetime(2024, 12, 31, 23, 0)
 DEFAULT_SYNC_SINCE = datetime(2024, 12, 1, 0, 0)
@@ -305,3 +306,187 @@ def station_health_report(spark: SparkSession, root: str) -> DataFrame:
     stations = read_table(spark, root, "stations")
     polls = feed.parse_polls(read_table(spark, root, "station_feed"), stations)
     return quality.station_health(stations, aq_series(spark, root), polls)
+
+
+# ------------------------------------------------------------------ models
+
+def _model_rows(spark: SparkSession, root: str, job: str) -> DataFrame:
+    """Compact design rows (six features, target) labelled by the time split; stored once."""
+    s = aq_series(spark, root)
+    rows = training.compact_rows(aq_weather_join_frame(s, weather_series(spark, root)), s)
+    return materialize(spark, training.split_compact(rows), job, "model_rows")
+
+
+def aq_weather_join_frame(s: DataFrame, w: DataFrame) -> DataFrame:
+    from horizoncast.operators.grid import aq_weather_join as join_grid
+    return join_grid(s, w)
+
+
+def _ridge(spark: SparkSession, root: str, job: str):
+    rows = _model_rows(spark, root, job)
+    models = training.fit_ridge_by_group(rows.where(training.is_train()), spec.COMPACT_FEATURES)
+    return rows, models
+
+
+def chronological_split(spark: SparkSession, root: str) -> DataFrame:
+    rows = training.baseline_rows(aq_grid(spark, root))
+    return training.label_splits(rows).select(spec.STATION, "horizon_h", spec.TS, "split")
+
+
+def baseline_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    rows = training.label_splits(training.baseline_rows(aq_grid(spark, root)))
+    return training.baseline_scores(rows.where(F.col("split") == "test"))
+
+
+def feature_standardize(spark: SparkSession, root: str) -> DataFrame:
+    cols = ["aqi", "temperature_2m", "relative_humidity_2m", "surface_pressure", "wind_speed_10m",
+            "precipitation", "boundary_layer_height", "cloud_cover"]
+    split = training.label_splits(training.baseline_rows(aq_grid(spark, root)))
+    train_keys = split.where((F.col("horizon_h") == 24) & training.is_train()).select(*spec.KEYS)
+    train = joined(spark, root).join(train_keys, list(spec.KEYS), "left_semi")
+    return training.standardize_stats(train, cols)
+
+
+def ridge_fit(spark: SparkSession, root: str) -> DataFrame:
+    rows, models = _ridge(spark, root, "ridge_fit")
+    test = training.predict_by_group(rows.where(F.col("split") == "test"), models)
+    metrics = training.scored_metrics(test, ["horizon_h"])
+    return forecasting.ridge_table(models, metrics)
+
+
+def batch_scoring(spark: SparkSession, root: str) -> DataFrame:
+    s = aq_series(spark, root)
+    all_rows = training.compact_rows(aq_weather_join_frame(s, weather_series(spark, root)), s)
+    train = training.split_compact(all_rows).where(training.is_train())
+    models = training.fit_ridge_by_group(train, spec.COMPACT_FEATURES)
+    return forecasting.batch_scores(all_rows, models)
+
+
+def _published(spark: SparkSession, root: str, job: str) -> DataFrame:
+    s = aq_series(spark, root)
+    all_rows = materialize(
+        spark, training.compact_rows(aq_weather_join_frame(s, weather_series(spark, root)), s), job, "rows"
+    )
+    models = training.fit_ridge_by_group(training.split_compact(all_rows).where(training.is_train()),
+                                         spec.COMPACT_FEATURES)
+    scored = training.predict_by_group(all_rows, models)
+    catalog = registry.catalog_latest(read_table(spark, root, "model_runs"))
+    return forecasting.publish(scored, catalog)
+
+
+def forecast_publish(spark: SparkSession, root: str) -> DataFrame:
+    """Forecasts per station and horizon; the forecast and alert tables are written."""
+    out = run_dir(spark, "forecast_publish")
+    published = _published(spark, root, "forecast_publish")
+    published.write.parquet(f"{out}/forecasts")
+    fc = spark.read.parquet(f"{out}/forecasts")
+    forecasting.alerts(fc).write.parquet(f"{out}/alerts")
+    return fc
+
+
+def hazard_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return forecasting.alerts(forecasting.stand_in_forecasts(aq_grid(spark, root)))
+
+
+def forecast_timeline(spark: SparkSession, root: str) -> DataFrame:
+    tail = profile.latest_rows(aq_series(spark, root), spec.WEEK_HOURS)
+    return forecasting.timeline(tail, _published(spark, root, "forecast_timeline"))
+
+
+def linear_attribution(spark: SparkSession, root: str) -> DataFrame:
+    rows, models = _ridge(spark, root, "linear_attribution")
+    return forecasting.linear_attributions(rows.where(F.col("split") == "test"), models)
+
+
+def permutation_importance(spark: SparkSession, root: str) -> DataFrame:
+    rows, models = _ridge(spark, root, "permutation_importance")
+    return forecasting.permutation_importance(rows.where(F.col("split") == "test"), models)
+
+
+def model_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    return registry.leaderboard(read_table(spark, root, "model_runs"))
+
+
+def model_catalog_latest(spark: SparkSession, root: str) -> DataFrame:
+    return registry.catalog_latest(read_table(spark, root, "model_runs"))
+
+
+def skill_summary(spark: SparkSession, root: str) -> DataFrame:
+    return registry.skill_summary(read_table(spark, root, "model_runs"))
+
+
+# ------------------------------------------------------------------ feature jobs
+
+def _on_the_hour(df: DataFrame) -> DataFrame:
+    """Keep readings stamped on a whole hour; the hourly grid has no slot for others."""
+    return df.where((F.minute(spec.TS) == 0) & (F.second(spec.TS) == 0))
+
+
+def feature_table_build(spark: SparkSession, root: str) -> DataFrame:
+    """The 160-column per-hour feature table for every station."""
+    return jobs.build_features(aq_series(spark, root), weather_series(spark, root))
+
+
+def feature_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Stitch all landed payloads, build features, audit, upsert into the feature store."""
+    out = run_dir(spark, "feature_backfill")
+    audit = jobs.backfill(spark, aq_series(spark, root), weather_series(spark, root), f"{out}/features",
+                          f"{out}/staging")
+    audit.write.parquet(f"{out}/audit")
+    return spark.read.parquet(f"{out}/features")
+
+
+def csv_seed_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Backfill from ground-station CSV seeds joined to the stitched weather."""
+    out = run_dir(spark, "csv_seed_backfill")
+    typed = csv_seed.typed_seed_rows(read_table(spark, root, "ground_csv"), read_table(spark, root, "stations"))
+    csv_seed.drop_counts(typed).write.parquet(f"{out}/dropped_by_reason")
+    seeds = _on_the_hour(csv_seed.seed_observations(typed)).select(*spec.KEYS, *spec.AQ_COLUMNS)
+    audit = jobs.backfill(spark, seeds, weather_series(spark, root), f"{out}/features", f"{out}/staging")
+    audit.write.parquet(f"{out}/audit")
+    return spark.read.parquet(f"{out}/features")
+
+
+def hourly_refresh(spark: SparkSession, root: str, past_days: int = 14) -> DataFrame:
+    """Backfill what had landed before the refresh window, then refresh the window.
+
+    The refresh time is the newest observed hour. Rows in the window equal a
+    full rebuild's observed rows; the store is returned.
+    """
+    out = run_dir(spark, "hourly_refresh")
+    aq_raw = read_table(spark, root, "aq_payloads")
+    w_raw = read_table(spark, root, "weather_payloads")
+    s = st.aq_stitch(aq_raw)
+    as_of = s.agg(F.max(spec.TS)).first()[0]
+    cut = F.lit(as_of - timedelta(days=past_days)).cast("timestamp_ntz")
+    old_s = st.aq_stitch(aq_raw.where(F.col("fetched_at") < cut))
+    old_w = st.weather_stitch(w_raw.where(F.col("fetched_at") < cut))
+    path, staging = f"{out}/features", f"{out}/staging"
+    jobs.backfill(spark, old_s, old_w, path, staging, keep_unobserved=False)
+    jobs.refresh(spark, s, st.weather_stitch(w_raw), path, staging, as_of, past_days)
+    return spark.read.parquet(path)
+
+
+# ------------------------------------------------------------------ streams
+
+def _table_glob(root: str, name: str) -> str:
+    """A glob naming one landed table, so a file-stream source can list it."""
+    return f"{root.rstrip('/')}/{name}.parque[t]"
+
+
+def aq_stitch_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The stitched series kept by the streaming merge over the landed payload table."""
+    return stitch_stream.run(spark, _table_glob(root, "aq_payloads"))
+
+
+def live_conditions_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Latest reading and band per station from the feed table read as a stream."""
+    out = run_dir(spark, "live_conditions_stream")
+    return live_conditions.run(spark, _table_glob(root, "station_feed"),
+                               read_table(spark, root, "stations"), out)
+
+
+def stream_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Drain the landed payload tables through the streaming refresh; return the feature store."""
+    out = run_dir(spark, "stream_refresh")
+    return refresh_stream.run(spark, _table_glob(root, "aq_payloads"), _table_glob(root, "weather_payloads"), out)

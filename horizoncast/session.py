@@ -53,3 +53,15 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
     )
     spark.sparkContext.setLogLevel("ERROR")
     return spark
+
+
+def materialize(spark: SparkSession, df, job: str, name: str):
+    """Write ``df`` as Parquet below the work folder and read it back.
+
+    Cuts the lineage before iterative or repeated use (model fits, several
+    scorings): a lost executor then re-reads the table instead of replaying
+    the whole plan.
+    """
+    path = f"{run_dir(spark, job)}/{name}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
