@@ -19,7 +19,7 @@ from horizoncast import spec
 from horizoncast.operators import stitch as st
 from horizoncast.operators import store
 from horizoncast.operators.gapfill import gap_fill as fill_gaps
-from horizoncast.plans import forecasting, history, jobs, profile, quality, registry, training
+from horizoncast.plans import forecasting, history, jobs, learners, profile, quality, registry, training
 from horizoncast.plans.series import aq_grid, aq_series, joined, weather_grid, weather_series
 from horizoncast.session import materialize, run_dir
 from horizoncast.sources import csv_seed, feed, payloads
@@ -490,3 +490,62 @@ def stream_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Drain the landed payload tables through the streaming refresh; return the feature store."""
     out = run_dir(spark, "stream_refresh")
     return refresh_stream.run(spark, _table_glob(root, "aq_payloads"), _table_glob(root, "weather_payloads"), out)
+
+
+# ------------------------------------------------------------------ learners
+
+def forest_fit(spark: SparkSession, root: str, preset: learners.ForestPreset = learners.QUICK_FOREST) -> DataFrame:
+    """Random forest per horizon on the compact features; pooled test metrics.
+
+    Runs the quick preset (100 trees) with depth capped for MLlib; pass
+    ``ForestPreset()`` for the full 300-tree forest.
+    """
+    rows = _model_rows(spark, root, "forest_fit")
+    feats = list(spec.COMPACT_FEATURES)
+    out = []
+    for h in spec.HORIZONS:
+        part = rows.where(F.col("horizon_h") == h)
+        model = learners.fit_forest(part.where(training.is_train()), feats, preset)
+        out.append(learners.metrics(learners.score(model, part.where(F.col("split") == "test"), feats), ["horizon_h"]))
+    res = out[0]
+    for o in out[1:]:
+        res = res.unionByName(o)
+    return res.select("horizon_h", F.col("n").alias("n_test"), "rmse", "mae", "r2")
+
+
+def boosted_fit(spark: SparkSession, root: str) -> DataFrame:
+    """Boosted trees per horizon and preset with validation early stopping."""
+    rows = _model_rows(spark, root, "boosted_fit")
+    feats = list(spec.COMPACT_FEATURES)
+    out = []
+    for h in spec.HORIZONS:
+        part = rows.where(F.col("horizon_h") == h)
+        for preset in learners.BOOST_PRESETS:
+            model = learners.fit_boosted(part.where(training.is_train()), feats, preset)
+            m = learners.metrics(learners.score(model, part.where(F.col("split") == "test"), feats), ["horizon_h"])
+            out.append(m.select("horizon_h", F.lit(preset.name).alias("preset"),
+                                F.lit(model.getNumTrees).cast("int").alias("rounds"), "n", "rmse", "mae", "r2"))
+    res = out[0]
+    for o in out[1:]:
+        res = res.unionByName(o)
+    return res.select("horizon_h", "preset", "rounds", F.col("n").alias("n_test"), "rmse", "mae", "r2")
+
+
+def neural_fit(spark: SparkSession, root: str, preset: learners.NeuralPreset = learners.NeuralPreset()) -> DataFrame:
+    """Feed-forward regressor per horizon on standardised compact features."""
+    rows, models = _ridge(spark, root, "neural_fit")
+    feats = list(spec.COMPACT_FEATURES)
+    out = []
+    for h, lin in sorted(models.items()):
+        z = rows.where(F.col("horizon_h") == h).select(
+            "horizon_h", "split", "y", *[c.alias(f) for f, c in zip(feats, lin.standardized())]
+        )
+        z = materialize(spark, z, "neural_fit", f"z{h}")
+        weights, epochs = learners.fit_neural(z, feats, preset)
+        scored = learners.neural_predictions(z.where(F.col("split") == "test"), weights, feats, len(preset.hidden))
+        m = learners.metrics(scored, ["horizon_h"])
+        out.append(m.select("horizon_h", F.lit(epochs).cast("int").alias("epochs"), "n", "rmse", "mae", "r2"))
+    res = out[0]
+    for o in out[1:]:
+        res = res.unionByName(o)
+    return res.select("horizon_h", "epochs", F.col("n").alias("n_test"), "rmse", "mae", "r2")

@@ -65,3 +65,37 @@ def materialize(spark: SparkSession, df, job: str, name: str):
     path = f"{run_dir(spark, job)}/{name}"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per session).
+
+    Jobs that run Python on executors (``mapInPandas``) need it; the package
+    is zipped into the work folder and added with ``addPyFile``, which Spark
+    copies to every executor. Deployments that install the package on the
+    executors already can skip this.
+    """
+    import os
+    import zipfile
+
+    import horizoncast
+
+    sc = spark.sparkContext
+    if getattr(sc, "_horizoncast_shipped", False):
+        return
+    root = os.path.dirname(horizoncast.__file__)
+    base = work_dir(spark)
+    local = base[len("file:"):] if base.startswith("file:") else base
+    if "://" in local:
+        raise RuntimeError("ship the horizoncast package with --py-files on clusters with remote work folders")
+    folder = f"{local}/horizoncast/package/{uuid.uuid4().hex}"
+    os.makedirs(folder, exist_ok=True)
+    path = f"{folder}/horizoncast.zip"
+    with zipfile.ZipFile(path, "w") as zf:
+        for dirpath, _, files in os.walk(root):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(dirpath, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    sc.addPyFile(path)
+    sc._horizoncast_shipped = True
