@@ -12,14 +12,15 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from horizoncast import spec
 from horizoncast.operators import stitch as st
 from horizoncast.operators import store
 from horizoncast.operators.gapfill import gap_fill as fill_gaps
-from horizoncast.plans import forecasting, history, jobs, learners, profile, quality, registry, training
+from horizoncast.operators.features import horizon_feature_columns
+from horizoncast.plans import explain, forecasting, history, jobs, learners, profile, quality, registry, training
 from horizoncast.plans.series import aq_grid, aq_series, joined, weather_grid, weather_series
 from horizoncast.session import materialize, run_dir
 from horizoncast.sources import csv_seed, feed, payloads
@@ -549,3 +550,187 @@ def neural_fit(spark: SparkSession, root: str, preset: learners.NeuralPreset = l
     for o in out[1:]:
         res = res.unionByName(o)
     return res.select("horizon_h", "epochs", F.col("n").alias("n_test"), "rmse", "mae", "r2")
+
+
+# ------------------------------------------------------------------ explanations and the contest
+
+def _depthwise_model(rows: DataFrame, h: int):
+    part = rows.where(F.col("horizon_h") == h)
+    return part, learners.fit_boosted(part.where(training.is_train()), list(spec.COMPACT_FEATURES),
+                                      learners.BOOST_PRESETS[1])
+
+
+def tree_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Exact Shapley attributions of the boosted trees on every test row, as importances."""
+    rows = _model_rows(spark, root, "tree_attribution")
+    out = run_dir(spark, "tree_attribution")
+    feats = list(spec.COMPACT_FEATURES)
+    parts = []
+    for h in spec.HORIZONS:
+        part, model = _depthwise_model(rows, h)
+        trees, weights = explain.read_trees(spark, model, f"{out}/model_{h}")
+        attr = explain.tree_attributions(part.where(F.col("split") == "test"), feats, trees, weights,
+                                         [spec.STATION, spec.TS, "horizon_h"])
+        attr.write.parquet(f"{out}/rows_{h}")
+        parts.append(explain.importance(spark.read.parquet(f"{out}/rows_{h}"), feats, ["horizon_h"]))
+    res = parts[0]
+    for p in parts[1:]:
+        res = res.unionByName(p)
+    return res
+
+
+def sampled_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Sampled-coalition Shapley estimates for the ridge forecaster on every test row."""
+    rows, models = _ridge(spark, root, "sampled_attribution")
+    feats = list(spec.COMPACT_FEATURES)
+    parts = []
+    for h, m in sorted(models.items()):
+        part = rows.where(F.col("horizon_h") == h)
+        bg = explain.background_sample(part.where(training.is_train()), feats)
+        predict = explain.LinearPredictor(m.mean, m.scale, m.coef, m.intercept)
+        attr = explain.kernel_attributions(part.where(F.col("split") == "test"), feats, predict, bg,
+                                           [spec.STATION, spec.TS, "horizon_h"])
+        parts.append(explain.importance(attr, feats, ["horizon_h"]))
+    res = parts[0]
+    for p in parts[1:]:
+        res = res.unionByName(p)
+    return res
+
+
+def _feature_rows(spark: SparkSession, root: str, job: str) -> DataFrame:
+    """The feature table, stored once for the model jobs that read it repeatedly."""
+    feats = jobs.build_features(aq_series(spark, root), weather_series(spark, root))
+    return materialize(spark, feats, job, "features")
+
+
+def _horizon_rows(table: DataFrame, h: int, features: list[str]) -> DataFrame:
+    """Complete rows for one horizon and feature set, labelled by the per-station time split."""
+    target = f"aqi_target_{h}h"
+    extra = [c for c in ("aqi", "aqi_lag_24h") if c not in features]
+    rows = table.select(spec.STATION, spec.TS, *features, F.col(target).alias("y"), *extra)
+    rows = rows.dropna(subset=[*features, "y"]).withColumn("horizon_h", F.lit(h))
+    return training.label_splits(rows)
+
+
+def ablation_study(spark: SparkSession, root: str) -> DataFrame:
+    """Refit the ridge forecaster per horizon on history-only, forecast-only and full feature sets."""
+    table = _feature_rows(spark, root, "ablation_study")
+    out = []
+    for h in spec.HORIZONS:
+        full = horizon_feature_columns(table.columns, h)
+        arms = {
+            "history_only": [c for c in full if not c.startswith(f"fc{h}_")],
+            "forecast_only": [c for c in full if c not in CURRENT_WEATHER],
+            "full": full,
+        }
+        for arm, feats in arms.items():
+            rows = materialize(spark, _horizon_rows(table, h, feats), "ablation_study", f"h{h}_{arm}")
+            model = learners.fit_ridge(rows.where(training.is_train()), feats)
+            m = learners.metrics(learners.score(model, rows.where(F.col("split") == "test"), feats), ["horizon_h"])
+            out.append(m.select("horizon_h", F.lit(arm).alias("arm"), F.lit(len(feats)).alias("n_features"),
+                                F.col("n").alias("n_test"), "rmse", "mae", "r2"))
+    res = out[0]
+    for o in out[1:]:
+        res = res.unionByName(o)
+    w = Window.partitionBy("horizon_h")
+    hist = F.max(F.when(F.col("arm") == "history_only", F.col("r2"))).over(w)
+    hist_rmse = F.max(F.when(F.col("arm") == "history_only", F.col("rmse"))).over(w)
+    return res.select("*", (F.col("r2") - hist).alias("r2_gain_vs_history"),
+                      (hist_rmse - F.col("rmse")).alias("rmse_gain_vs_history"))
+
+
+def top_features(spark: SparkSession, root: str, n: int = 15) -> DataFrame:
+    """Top features of each horizon's registered model, refitted as a ridge on its feature list.
+
+    The catalog gives the registered model's ordered inputs; importance is
+    the mean absolute linear contribution b_j (x_j - train mean) on test rows.
+    """
+    catalog = registry.catalog_latest(read_table(spark, root, "model_runs")).collect()
+    table = _feature_rows(spark, root, "top_features")
+    parts = []
+    for row in catalog:
+        h = int(row["horizon_h"])
+        feats = [f for f in (row["feature_names"] or []) if f in table.columns]
+        if not feats:
+            continue
+        rows = materialize(spark, _horizon_rows(table, h, feats), "top_features", f"h{h}")
+        train = rows.where(training.is_train())
+        model = learners.fit_ridge(train, feats)
+        means = train.agg(*[F.avg(f).alias(f) for f in feats]).first()
+        coef = model.coefficients.toArray()
+        arr = F.array(*[F.struct(F.lit(f).alias("feature"),
+                                 (F.lit(float(b)) * (F.col(f) - F.lit(float(means[f])))).alias("a"))
+                        for f, b in zip(feats, coef)])
+        long = rows.where(F.col("split") == "test").select("horizon_h", F.inline(arr))
+        imp = long.groupBy("horizon_h", "feature").agg(F.avg(F.abs("a")).alias("importance"))
+        parts.append(imp.select("*", F.lit(row["model_name"]).alias("registered_model"),
+                                F.lit(row["version"]).cast("int").alias("version")))
+    res = parts[0]
+    for p in parts[1:]:
+        res = res.unionByName(p)
+    rank = F.row_number().over(Window.partitionBy("horizon_h").orderBy(F.col("importance").desc(), F.col("feature")))
+    kind = F.when(F.col("feature").startswith("fc"), F.lit("forecast")).otherwise(F.lit("history"))
+    return res.select("horizon_h", rank.cast("int").alias("rank"), "feature", "importance", kind.alias("kind"),
+                      "registered_model", "version").where(F.col("rank") <= n)
+
+
+def model_contest(spark: SparkSession, root: str, quick: bool = True) -> DataFrame:
+    """Per horizon: ridge, forest, two boosted presets and a neural net against two baselines.
+
+    Candidates are ranked by test RMSE (listed order breaks ties); the best
+    non-baseline is registered with the next version for its horizon. With
+    ``quick`` the forest uses the quick preset.
+    """
+    out_dir = run_dir(spark, "model_contest")
+    table = _feature_rows(spark, root, "model_contest")
+    runs = read_table(spark, root, "model_runs")
+    forest_preset = learners.QUICK_FOREST if quick else learners.ForestPreset()
+    results = []
+    for h in spec.HORIZONS:
+        feats = horizon_feature_columns(table.columns, h)
+        rows = materialize(spark, _horizon_rows(table, h, feats), "model_contest", f"h{h}")
+        train, fit_val, test = rows.where(training.is_train()), rows.where(training.is_train()), rows.where(F.col("split") == "test")
+        n_train = train.count()
+        scored = {}
+        ridge = learners.fit_ridge(train, feats)
+        scored["ridge"] = learners.score(ridge, test, feats)
+        forest = learners.fit_forest(train, feats, forest_preset)
+        scored["random_forest"] = learners.score(forest, test, feats)
+        for name, preset in zip(("lightgbm", "xgboost"), learners.BOOST_PRESETS):
+            gbt = learners.fit_boosted(fit_val, feats, preset)
+            scored[name] = learners.score(gbt, test, feats)
+        stats = training.standardize_stats(train, feats).collect()
+        mu = {r["column_name"]: r["mean"] for r in stats}
+        sd = {r["column_name"]: r["scale"] for r in stats}
+        z = rows.select("horizon_h", "split", "y", *[((F.col(f) - F.lit(mu[f])) / F.lit(sd[f])).alias(f) for f in feats])
+        z = materialize(spark, z, "model_contest", f"z{h}")
+        weights, _ = learners.fit_neural(z, feats)
+        scored["mlp"] = learners.neural_predictions(z.where(F.col("split") == "test"), weights, feats)
+        scored["persistence"] = test.withColumn("prediction", F.col("aqi"))
+        scored["same_hour_yesterday"] = test.withColumn("prediction", F.col("aqi_lag_24h"))
+        for name, df in scored.items():
+            m = learners.metrics(df, ["horizon_h"])
+            results.append(m.select("horizon_h", F.lit(name).alias("model_name"),
+                                    F.lit(name in spec.BASELINES).alias("is_baseline"),
+                                    F.lit(None if name in spec.BASELINES else n_train).cast("long").alias("n_train"),
+                                    F.col("n").alias("n_test"), "rmse", "mae", "r2"))
+    res = results[0]
+    for r in results[1:]:
+        res = res.unionByName(r)
+    res = materialize(spark, res.withColumn("run_id", F.lit(0).cast("long")), "model_contest", "metrics")
+    board = registry.leaderboard(res).select("horizon_h", "model_name", "rank", "is_winner", "is_fallback")
+    last = runs.groupBy("horizon_h").agg(F.max("registered_version").alias("_v"))
+    ranked = res.join(board, ["horizon_h", "model_name"]).join(last, "horizon_h", "left")
+    version = F.when(F.col("is_winner"), (F.coalesce(F.col("_v"), F.lit(0)) + 1).cast("int"))
+    final = ranked.select("horizon_h", "model_name", "is_baseline", "n_train", "n_test", "rmse", "mae", "r2",
+                          "rank", "is_winner", "is_fallback", version.alias("registered_version"))
+    final.where(F.col("is_winner")).withColumn("feature_count", F.lit(None).cast("int")) \
+        .write.parquet(f"{out_dir}/registered")
+    return final
+
+
+CURRENT_WEATHER = (
+    *spec.WEATHER_COLUMNS, "wind_dir_sin", "wind_dir_cos", "wind_speed_10m_rolling_mean_24h",
+    "boundary_layer_height_rolling_mean_24h", "temperature_2m_rolling_mean_24h", "precip_sum_24h",
+    "ventilation_index",
+)
