@@ -679,12 +679,13 @@ def model_contest(spark: SparkSession, root: str, quick: bool = True) -> DataFra
 
     Candidates are ranked by test RMSE (listed order breaks ties); the best
     non-baseline is registered with the next version for its horizon. With
-    ``quick`` the forest uses the quick preset.
+    ``quick`` (as in the training job's quick mode) the forest uses the quick
+    preset and the neural net is left out.
     """
     out_dir = run_dir(spark, "model_contest")
     table = _feature_rows(spark, root, "model_contest")
     runs = read_table(spark, root, "model_runs")
-    forest_preset = learners.QUICK_FOREST if quick else learners.ForestPreset()
+    forest_preset = learners.QUICK_WIDE_FOREST if quick else learners.ForestPreset()
     results = []
     for h in spec.HORIZONS:
         feats = horizon_feature_columns(table.columns, h)
@@ -699,13 +700,15 @@ def model_contest(spark: SparkSession, root: str, quick: bool = True) -> DataFra
         for name, preset in zip(("lightgbm", "xgboost"), learners.BOOST_PRESETS):
             gbt = learners.fit_boosted(fit_val, feats, preset)
             scored[name] = learners.score(gbt, test, feats)
-        stats = training.standardize_stats(train, feats).collect()
-        mu = {r["column_name"]: r["mean"] for r in stats}
-        sd = {r["column_name"]: r["scale"] for r in stats}
-        z = rows.select("horizon_h", "split", "y", *[((F.col(f) - F.lit(mu[f])) / F.lit(sd[f])).alias(f) for f in feats])
-        z = materialize(spark, z, "model_contest", f"z{h}")
-        weights, _ = learners.fit_neural(z, feats)
-        scored["mlp"] = learners.neural_predictions(z.where(F.col("split") == "test"), weights, feats)
+        if not quick:
+            stats = training.standardize_stats(train, feats).collect()
+            mu = {r["column_name"]: r["mean"] for r in stats}
+            sd = {r["column_name"]: r["scale"] for r in stats}
+            z = rows.select("horizon_h", "split", "y",
+                            *[((F.col(f) - F.lit(mu[f])) / F.lit(sd[f])).alias(f) for f in feats])
+            z = materialize(spark, z, "model_contest", f"z{h}")
+            weights, _ = learners.fit_neural(z, feats)
+            scored["mlp"] = learners.neural_predictions(z.where(F.col("split") == "test"), weights, feats)
         scored["persistence"] = test.withColumn("prediction", F.col("aqi"))
         scored["same_hour_yesterday"] = test.withColumn("prediction", F.col("aqi_lag_24h"))
         for name, df in scored.items():
