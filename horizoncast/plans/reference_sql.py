@@ -368,8 +368,9 @@ SELECT sm.station_id, sm.month, labels.category, coalesce(c.hours, 0) AS hours,
 FROM sm CROSS JOIN labels LEFT JOIN c ON c.station_id = sm.station_id AND c.month = sm.month AND c.category = labels.category"""
 
 AUTOCORRELATION = _with(_FLAT) + """, lags AS (SELECT unnest(range(1, 169)) AS lag_h),
-pairs AS (SELECT a.station_id, l.lag_h, a.aqi AS x, b.aqi AS y FROM G a CROSS JOIN lags l
-  JOIN G b ON b.station_id = a.station_id AND b.observed_at = a.observed_at - l.lag_h * INTERVAL 1 HOUR)
+ax AS (SELECT a.station_id, l.lag_h, a.aqi AS x, a.observed_at - l.lag_h * INTERVAL 1 HOUR AS prev_at
+  FROM G a CROSS JOIN lags l WHERE a.aqi IS NOT NULL),
+pairs AS (SELECT ax.station_id, ax.lag_h, ax.x, b.aqi AS y FROM ax JOIN G b ON b.station_id = ax.station_id AND b.observed_at = ax.prev_at)
 SELECT station_id, CAST(lag_h AS INTEGER) AS lag_h, regr_count(y, x) AS n_pairs,
   CASE WHEN regr_count(y, x) >= 2 AND regr_sxx(y, x) > 0 AND regr_syy(y, x) > 0 THEN regr_sxy(y, x) / sqrt(regr_sxx(y, x) * regr_syy(y, x)) END AS r,
   power(CASE WHEN regr_count(y, x) >= 2 AND regr_sxx(y, x) > 0 AND regr_syy(y, x) > 0 THEN regr_sxy(y, x) / sqrt(regr_sxx(y, x) * regr_syy(y, x)) END, 2) AS r2
