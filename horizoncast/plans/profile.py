@@ -212,19 +212,28 @@ def hour_month_pivot(s: DataFrame) -> DataFrame:
 
 
 def correlation_matrix(j: DataFrame, columns: Sequence[str] = spec.CORRELATION_COLUMNS) -> DataFrame:
-    """Pairwise-complete Pearson correlations, one aggregate for all pairs."""
+    """Pairwise-complete Pearson correlations per station.
+
+    Each row is unpivoted into one (pair, a, b) row per column pair, and one
+    grouped aggregate of four co-moments per (station, pair) follows: a small
+    aggregate that stays in generated code and combines map-side, instead of
+    hundreds of aggregates in one operator.
+    """
     pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1:]]
-    aggs = []
-    for k, (a, b) in enumerate(pairs):
-        aggs += [pair_count(F.col(b), F.col(a)).alias(f"_n{k}"), pearson(F.col(b), F.col(a)).alias(f"_r{k}")]
-    agg = j.groupBy(ST).agg(*aggs)
     arr = F.array(*[
-        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                 F.col(f"_n{k}").cast("long").alias("n_pairs"),
-                 F.when(F.col(f"_n{k}") >= 2, F.col(f"_r{k}")).alias("r"))
-        for k, (a, b) in enumerate(pairs)
+        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(a).alias("x"), F.col(b).alias("y"))
+        for a, b in pairs
     ])
-    return agg.select(ST, F.inline(arr))
+    long = j.select(ST, F.inline(arr)).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    agg = long.groupBy(ST, "col_a", "col_b").agg(
+        pair_count(F.col("y"), F.col("x")).alias("_n"), pearson(F.col("y"), F.col("x")).alias("_r")
+    )
+    # Every station lists all pairs, also those without a complete row.
+    names = F.array(*[F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b")) for a, b in pairs])
+    every = j.select(ST).distinct().select(ST, F.inline(names))
+    out = every.join(agg, [ST, "col_a", "col_b"], "left")
+    n = F.coalesce(F.col("_n"), F.lit(0)).cast("long")
+    return out.select(ST, "col_a", "col_b", n.alias("n_pairs"), F.when(n >= 2, F.col("_r")).alias("r"))
 
 
 def driver_ranking(j: DataFrame, target: str = "aqi",
