@@ -495,6 +495,20 @@ def stream_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------------ learners
 
+def _has_rows(df: DataFrame) -> bool:
+    """Whether ``df`` has a row; horizons without training rows are skipped."""
+    return df.limit(1).count() > 0
+
+
+def _union(parts: list[DataFrame], spark: SparkSession, schema: str) -> DataFrame:
+    if not parts:
+        return spark.createDataFrame([], schema)
+    res = parts[0]
+    for p in parts[1:]:
+        res = res.unionByName(p)
+    return res
+
+
 def forest_fit(spark: SparkSession, root: str, preset: learners.ForestPreset = learners.QUICK_FOREST) -> DataFrame:
     """Random forest per horizon on the compact features; pooled test metrics.
 
@@ -506,12 +520,12 @@ def forest_fit(spark: SparkSession, root: str, preset: learners.ForestPreset = l
     out = []
     for h in spec.HORIZONS:
         part = rows.where(F.col("horizon_h") == h)
+        if not _has_rows(part.where(training.is_train())):
+            continue
         model = learners.fit_forest(part.where(training.is_train()), feats, preset)
-        out.append(learners.metrics(learners.score(model, part.where(F.col("split") == "test"), feats), ["horizon_h"]))
-    res = out[0]
-    for o in out[1:]:
-        res = res.unionByName(o)
-    return res.select("horizon_h", F.col("n").alias("n_test"), "rmse", "mae", "r2")
+        m = learners.metrics(learners.score(model, part.where(F.col("split") == "test"), feats), ["horizon_h"])
+        out.append(m.select("horizon_h", F.col("n").alias("n_test"), "rmse", "mae", "r2"))
+    return _union(out, spark, "horizon_h int, n_test bigint, rmse double, mae double, r2 double")
 
 
 def boosted_fit(spark: SparkSession, root: str) -> DataFrame:
@@ -521,15 +535,15 @@ def boosted_fit(spark: SparkSession, root: str) -> DataFrame:
     out = []
     for h in spec.HORIZONS:
         part = rows.where(F.col("horizon_h") == h)
+        if not _has_rows(part.where(F.col("split") == "fit")):
+            continue
         for preset in learners.BOOST_PRESETS:
             model = learners.fit_boosted(part.where(training.is_train()), feats, preset)
             m = learners.metrics(learners.score(model, part.where(F.col("split") == "test"), feats), ["horizon_h"])
             out.append(m.select("horizon_h", F.lit(preset.name).alias("preset"),
-                                F.lit(model.getNumTrees).cast("int").alias("rounds"), "n", "rmse", "mae", "r2"))
-    res = out[0]
-    for o in out[1:]:
-        res = res.unionByName(o)
-    return res.select("horizon_h", "preset", "rounds", F.col("n").alias("n_test"), "rmse", "mae", "r2")
+                                F.lit(model.getNumTrees).cast("int").alias("rounds"),
+                                F.col("n").alias("n_test"), "rmse", "mae", "r2"))
+    return _union(out, spark, "horizon_h int, preset string, rounds int, n_test bigint, rmse double, mae double, r2 double")
 
 
 def neural_fit(spark: SparkSession, root: str, preset: learners.NeuralPreset = learners.NeuralPreset()) -> DataFrame:
@@ -545,11 +559,9 @@ def neural_fit(spark: SparkSession, root: str, preset: learners.NeuralPreset = l
         weights, epochs = learners.fit_neural(z, feats, preset)
         scored = learners.neural_predictions(z.where(F.col("split") == "test"), weights, feats, len(preset.hidden))
         m = learners.metrics(scored, ["horizon_h"])
-        out.append(m.select("horizon_h", F.lit(epochs).cast("int").alias("epochs"), "n", "rmse", "mae", "r2"))
-    res = out[0]
-    for o in out[1:]:
-        res = res.unionByName(o)
-    return res.select("horizon_h", "epochs", F.col("n").alias("n_test"), "rmse", "mae", "r2")
+        out.append(m.select("horizon_h", F.lit(epochs).cast("int").alias("epochs"), F.col("n").alias("n_test"),
+                            "rmse", "mae", "r2"))
+    return _union(out, spark, "horizon_h int, epochs int, n_test bigint, rmse double, mae double, r2 double")
 
 
 # ------------------------------------------------------------------ explanations and the contest
@@ -567,16 +579,15 @@ def tree_attribution(spark: SparkSession, root: str) -> DataFrame:
     feats = list(spec.COMPACT_FEATURES)
     parts = []
     for h in spec.HORIZONS:
+        if not _has_rows(rows.where((F.col("horizon_h") == h) & (F.col("split") == "fit"))):
+            continue
         part, model = _depthwise_model(rows, h)
         trees, weights = explain.read_trees(spark, model, f"{out}/model_{h}")
         attr = explain.tree_attributions(part.where(F.col("split") == "test"), feats, trees, weights,
                                          [spec.STATION, spec.TS, "horizon_h"])
         attr.write.parquet(f"{out}/rows_{h}")
         parts.append(explain.importance(spark.read.parquet(f"{out}/rows_{h}"), feats, ["horizon_h"]))
-    res = parts[0]
-    for p in parts[1:]:
-        res = res.unionByName(p)
-    return res
+    return _union(parts, spark, IMPORTANCE_SCHEMA)
 
 
 def sampled_attribution(spark: SparkSession, root: str) -> DataFrame:
@@ -591,10 +602,7 @@ def sampled_attribution(spark: SparkSession, root: str) -> DataFrame:
         attr = explain.kernel_attributions(part.where(F.col("split") == "test"), feats, predict, bg,
                                            [spec.STATION, spec.TS, "horizon_h"])
         parts.append(explain.importance(attr, feats, ["horizon_h"]))
-    res = parts[0]
-    for p in parts[1:]:
-        res = res.unionByName(p)
-    return res
+    return _union(parts, spark, IMPORTANCE_SCHEMA)
 
 
 def _feature_rows(spark: SparkSession, root: str, job: str) -> DataFrame:
@@ -625,13 +633,13 @@ def ablation_study(spark: SparkSession, root: str) -> DataFrame:
         }
         for arm, feats in arms.items():
             rows = materialize(spark, _horizon_rows(table, h, feats), "ablation_study", f"h{h}_{arm}")
+            if not _has_rows(rows.where(training.is_train())):
+                continue
             model = learners.fit_ridge(rows.where(training.is_train()), feats)
             m = learners.metrics(learners.score(model, rows.where(F.col("split") == "test"), feats), ["horizon_h"])
             out.append(m.select("horizon_h", F.lit(arm).alias("arm"), F.lit(len(feats)).alias("n_features"),
                                 F.col("n").alias("n_test"), "rmse", "mae", "r2"))
-    res = out[0]
-    for o in out[1:]:
-        res = res.unionByName(o)
+    res = _union(out, spark, "horizon_h int, arm string, n_features int, n_test bigint, rmse double, mae double, r2 double")
     w = Window.partitionBy("horizon_h")
     hist = F.max(F.when(F.col("arm") == "history_only", F.col("r2"))).over(w)
     hist_rmse = F.max(F.when(F.col("arm") == "history_only", F.col("rmse"))).over(w)
@@ -655,6 +663,8 @@ def top_features(spark: SparkSession, root: str, n: int = 15) -> DataFrame:
             continue
         rows = materialize(spark, _horizon_rows(table, h, feats), "top_features", f"h{h}")
         train = rows.where(training.is_train())
+        if not _has_rows(train):
+            continue
         model = learners.fit_ridge(train, feats)
         means = train.agg(*[F.avg(f).alias(f) for f in feats]).first()
         coef = model.coefficients.toArray()
@@ -665,9 +675,7 @@ def top_features(spark: SparkSession, root: str, n: int = 15) -> DataFrame:
         imp = long.groupBy("horizon_h", "feature").agg(F.avg(F.abs("a")).alias("importance"))
         parts.append(imp.select("*", F.lit(row["model_name"]).alias("registered_model"),
                                 F.lit(row["version"]).cast("int").alias("version")))
-    res = parts[0]
-    for p in parts[1:]:
-        res = res.unionByName(p)
+    res = _union(parts, spark, "horizon_h int, feature string, importance double, registered_model string, version int")
     rank = F.row_number().over(Window.partitionBy("horizon_h").orderBy(F.col("importance").desc(), F.col("feature")))
     kind = F.when(F.col("feature").startswith("fc"), F.lit("forecast")).otherwise(F.lit("history"))
     return res.select("horizon_h", rank.cast("int").alias("rank"), "feature", "importance", kind.alias("kind"),
@@ -692,6 +700,8 @@ def model_contest(spark: SparkSession, root: str, quick: bool = True) -> DataFra
         rows = materialize(spark, _horizon_rows(table, h, feats), "model_contest", f"h{h}")
         train, fit_val, test = rows.where(training.is_train()), rows.where(training.is_train()), rows.where(F.col("split") == "test")
         n_train = train.count()
+        if n_train == 0:
+            continue
         scored = {}
         ridge = learners.fit_ridge(train, feats)
         scored["ridge"] = learners.score(ridge, test, feats)
@@ -717,9 +727,8 @@ def model_contest(spark: SparkSession, root: str, quick: bool = True) -> DataFra
                                     F.lit(name in spec.BASELINES).alias("is_baseline"),
                                     F.lit(None if name in spec.BASELINES else n_train).cast("long").alias("n_train"),
                                     F.col("n").alias("n_test"), "rmse", "mae", "r2"))
-    res = results[0]
-    for r in results[1:]:
-        res = res.unionByName(r)
+    res = _union(results, spark, "horizon_h int, model_name string, is_baseline boolean, n_train bigint, "
+                 "n_test bigint, rmse double, mae double, r2 double")
     res = materialize(spark, res.withColumn("run_id", F.lit(0).cast("long")), "model_contest", "metrics")
     board = registry.leaderboard(res).select("horizon_h", "model_name", "rank", "is_winner", "is_fallback")
     last = runs.groupBy("horizon_h").agg(F.max("registered_version").alias("_v"))
@@ -732,6 +741,8 @@ def model_contest(spark: SparkSession, root: str, quick: bool = True) -> DataFra
     return final
 
 
+IMPORTANCE_SCHEMA = "horizon_h int, feature string, importance double, rank int, kind string"
+
 CURRENT_WEATHER = (
     *spec.WEATHER_COLUMNS, "wind_dir_sin", "wind_dir_cos", "wind_speed_10m_rolling_mean_24h",
     "boundary_layer_height_rolling_mean_24h", "temperature_2m_rolling_mean_24h", "precip_sum_24h",
