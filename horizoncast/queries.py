@@ -21,7 +21,9 @@ from horizoncast.operators import store
 from horizoncast.operators.gapfill import gap_fill as fill_gaps
 from horizoncast.operators.features import horizon_feature_columns
 from horizoncast.plans import explain, forecasting, history, jobs, learners, profile, quality, registry, training
-from horizoncast.plans.series import aq_grid, aq_series, joined, weather_grid, weather_series
+from horizoncast.plans.series import (
+    aq_grid, aq_series, joined, stored_aq_series, stored_weather_series, weather_grid, weather_series,
+)
 from horizoncast.session import materialize, run_dir
 from horizoncast.sources import csv_seed, feed, payloads
 from horizoncast.sources.tables import read_table
@@ -313,8 +315,8 @@ def station_health_report(spark: SparkSession, root: str) -> DataFrame:
 
 def _model_rows(spark: SparkSession, root: str, job: str) -> DataFrame:
     """Compact design rows (six features, target) labelled by the time split; stored once."""
-    s = aq_series(spark, root)
-    rows = training.compact_rows(aq_weather_join_frame(s, weather_series(spark, root)), s)
+    s = stored_aq_series(spark, root)
+    rows = training.compact_rows(aq_weather_join_frame(s, stored_weather_series(spark, root)), s)
     return materialize(spark, training.split_compact(rows), job, "model_rows")
 
 
@@ -425,7 +427,7 @@ def _on_the_hour(df: DataFrame) -> DataFrame:
 
 def feature_table_build(spark: SparkSession, root: str) -> DataFrame:
     """The 160-column per-hour feature table for every station."""
-    return jobs.build_features(aq_series(spark, root), weather_series(spark, root))
+    return jobs.build_features(stored_aq_series(spark, root), stored_weather_series(spark, root))
 
 
 def feature_backfill(spark: SparkSession, root: str) -> DataFrame:
@@ -607,7 +609,7 @@ def sampled_attribution(spark: SparkSession, root: str) -> DataFrame:
 
 def _feature_rows(spark: SparkSession, root: str, job: str) -> DataFrame:
     """The feature table, stored once for the model jobs that read it repeatedly."""
-    feats = jobs.build_features(aq_series(spark, root), weather_series(spark, root))
+    feats = jobs.build_features(stored_aq_series(spark, root), stored_weather_series(spark, root))
     return materialize(spark, feats, job, "features")
 
 
