@@ -87,7 +87,9 @@ def ship_package(spark: SparkSession) -> None:
     base = work_dir(spark)
     local = base[len("file:"):] if base.startswith("file:") else base
     if "://" in local:
-        raise RuntimeError("ship the horizoncast package with --py-files on clusters with remote work folders")
+        # Remote work folders: the package is expected on executors (--py-files).
+        sc._horizoncast_shipped = True
+        return
     folder = f"{local}/horizoncast/package/{uuid.uuid4().hex}"
     os.makedirs(folder, exist_ok=True)
     path = f"{folder}/horizoncast.zip"
