@@ -498,7 +498,33 @@ CSV_SEED_LOAD = """WITH t AS (
 SELECT station_id, observed_at, file_name, line_no, aqi, pm25, pm10, o3, no2, so2, co FROM t WHERE observed_at IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY station_id, observed_at ORDER BY file_name DESC, line_no DESC) = 1"""
 
+_FEED = """
+polls AS (
+  SELECT f.*, st.tz_name FROM station_feed f LEFT JOIN stations st USING (station_id)
+  WHERE f.status = 'ok' AND f.data IS NOT NULL
+), parsed AS (
+  SELECT station_id, reading_id, fetched_at,
+    CASE WHEN data.time.iso IS NULL THEN fetched_at
+         WHEN regexp_matches(data.time.iso, '(Z|[+-][0-9]{2}:?[0-9]{2})$') THEN timezone(tz_name, CAST(data.time.iso AS TIMESTAMPTZ))
+         ELSE try_strptime(data.time.iso, '%Y-%m-%dT%H:%M:%S') END AS observed_at,
+    trim(data.city.name) AS station_name,
+    CASE WHEN isnan(TRY_CAST(trim(data.aqi) AS DOUBLE)) THEN NULL ELSE TRY_CAST(trim(data.aqi) AS DOUBLE) END AS aqi,
+    """ + ", ".join(f"data.iaqi['{k}'].v AS {name}" for k, name in {'pm25': 'pm25', 'pm10': 'pm10', 'o3': 'o3', 'no2': 'no2', 'so2': 'so2', 'co': 'co', 't': 'temperature', 'h': 'humidity', 'p': 'pressure', 'w': 'wind', 'dew': 'dew_point'}.items()) + """
+  FROM polls
+)"""
+
+STATION_FEED_PARSE = _with(_FEED) + """ SELECT station_id, observed_at, reading_id, fetched_at, station_name, aqi,
+  pm25, pm10, o3, no2, so2, co, temperature, humidity, pressure, wind, dew_point
+FROM parsed WHERE observed_at IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY station_id, observed_at ORDER BY fetched_at, reading_id) = 1"""
+
+LIVE_CONDITIONS_STREAM = _with(_FEED) + f""" SELECT station_id, observed_at, reading_id, aqi, {band('aqi')} AS category
+FROM parsed WHERE observed_at IS NOT NULL AND aqi IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY observed_at DESC, fetched_at DESC, reading_id DESC) = 1"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "station_feed_parse": STATION_FEED_PARSE,
+    "live_conditions_stream": LIVE_CONDITIONS_STREAM,
     "aq_payload_flatten": AQ_PAYLOAD_FLATTEN,
     "weather_payload_flatten": WEATHER_PAYLOAD_FLATTEN,
     "csv_seed_load": CSV_SEED_LOAD,
