@@ -522,7 +522,42 @@ LIVE_CONDITIONS_STREAM = _with(_FEED) + f""" SELECT station_id, observed_at, rea
 FROM parsed WHERE observed_at IS NOT NULL AND aqi IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY observed_at DESC, fetched_at DESC, reading_id DESC) = 1"""
 
+
+_HEALTH = _with(_FLAT, _FEED) + """, k AS (SELECT * FROM S WHERE aqi IS NOT NULL),
+mm AS (SELECT station_id, month(observed_at) p, avg(aqi) m FROM k GROUP BY 1, 2),
+months AS (SELECT station_id, arg_max(p, (m, -p)) worst_month FROM mm GROUP BY 1),
+st AS (SELECT station_id, avg(aqi) mean_aqi, stddev_samp(aqi) sd, max(aqi) mx, min(aqi) mn, max(observed_at) last_obs FROM k GROUP BY 1),
+audit AS (SELECT st.station_id, last_obs, (mean_aqi BETWEEN 80 AND 250) AND worst_month IN (11, 12, 1)
+  AND worst_month NOT IN (7, 8, 9) AND mx > 300 AND coalesce(sd > 25, false) AND mn >= 0 AS all_ok
+  FROM st JOIN months USING (station_id)),
+cov AS (SELECT station_id, count(*) n_rows, count(*) / (date_diff('hour', min(observed_at), max(observed_at)) + 1) AS coverage,
+  (count(*) - count(aqi)) / count(*) AS aqi_null_share FROM S GROUP BY 1),
+fd AS (SELECT station_id, max(observed_at) AS feed_last_at FROM parsed WHERE observed_at IS NOT NULL GROUP BY 1)
+SELECT s.station_id, s.station_code, coalesce(cov.n_rows, 0) AS n_rows, cov.coverage, cov.aqi_null_share,
+  audit.last_obs AS last_observed_at, audit.all_ok, fd.feed_last_at
+FROM stations s LEFT JOIN cov USING (station_id) LEFT JOIN audit USING (station_id) LEFT JOIN fd USING (station_id)"""
+STATION_HEALTH_REPORT = _HEALTH
+
+AQI_HISTOGRAM = _with(_FLAT) + """, v AS (
+  SELECT station_id, 'linear' AS scale, aqi AS x FROM S WHERE aqi IS NOT NULL
+  UNION ALL SELECT station_id, 'log', ln(1 + aqi) FROM S WHERE aqi > -1
+), r AS (SELECT station_id, scale, min(x) lo, max(x) hi FROM v GROUP BY 1, 2),
+e AS (SELECT v.*, r.lo, r.hi, least(greatest(CAST(floor((x - lo) * 70 / (hi - lo)) AS INTEGER) + 1, 1), 70) AS raw
+  FROM v JOIN r USING (station_id, scale) WHERE r.hi > r.lo),
+b AS (SELECT station_id, scale, CASE
+    WHEN x < (CASE WHEN raw >= 70 THEN hi ELSE lo + (hi - lo) * (raw - 1) / 70 END) THEN raw - 1
+    WHEN raw < 70 AND x >= (CASE WHEN raw + 1 >= 70 THEN hi ELSE lo + (hi - lo) * raw / 70 END) THEN raw + 1
+    ELSE raw END AS bin FROM e
+  UNION ALL SELECT v.station_id, v.scale, 1 FROM v JOIN r USING (station_id, scale) WHERE r.hi = r.lo),
+c AS (SELECT station_id, scale, least(greatest(bin, 1), 70) AS bin, count(*) n FROM b GROUP BY 1, 2, 3),
+allb AS (SELECT station_id, scale, lo, hi, unnest(range(1, 71)) AS bin FROM r)
+SELECT a.station_id, a.scale, CAST(a.bin AS INTEGER) AS bin, lo + (hi - lo) / 70 * (a.bin - 1) AS lo,
+  CASE WHEN a.bin = 70 THEN hi ELSE lo + (hi - lo) / 70 * a.bin END AS hi, coalesce(c.n, 0) AS n
+FROM allb a LEFT JOIN c USING (station_id, scale, bin)"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "station_health_report": STATION_HEALTH_REPORT,
+    "aqi_histogram": AQI_HISTOGRAM,
     "station_feed_parse": STATION_FEED_PARSE,
     "live_conditions_stream": LIVE_CONDITIONS_STREAM,
     "aq_payload_flatten": AQ_PAYLOAD_FLATTEN,
