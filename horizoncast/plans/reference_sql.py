@@ -555,7 +555,26 @@ SELECT a.station_id, a.scale, CAST(a.bin AS INTEGER) AS bin, lo + (hi - lo) / 70
   CASE WHEN a.bin = 70 THEN hi ELSE lo + (hi - lo) / 70 * a.bin END AS hi, coalesce(c.n, 0) AS n
 FROM allb a LEFT JOIN c USING (station_id, scale, bin)"""
 
+VENTILATION_RESPONSE = _with(_FLAT, _WEATHER) + """, c AS (
+  SELECT * FROM J WHERE aqi IS NOT NULL AND boundary_layer_height IS NOT NULL AND wind_speed_10m IS NOT NULL
+    AND precipitation IS NOT NULL
+), r AS (
+  SELECT station_id, aqi, 'ventilation' AS driver, boundary_layer_height * wind_speed_10m AS x FROM c
+  UNION ALL SELECT station_id, aqi, 'blh', boundary_layer_height FROM c
+), e AS (
+  SELECT station_id, driver, list_sort(list_distinct(quantile_cont(x, [0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0])))
+    AS edges FROM r GROUP BY 1, 2
+), b AS (
+  SELECT r.station_id, r.driver, r.aqi, e.edges, greatest(len(list_filter(e.edges, lambda v: v < r.x)) - 1, 0) AS bin
+  FROM r JOIN e USING (station_id, driver)
+)
+SELECT station_id, driver, CAST(bin AS INTEGER) AS bin, edges[bin + 1] AS lo,
+  coalesce(edges[bin + 2], edges[bin + 1]) AS hi, mean_aqi, n
+FROM (SELECT station_id, driver, bin, any_value(edges) AS edges, avg(aqi) AS mean_aqi, count(*) AS n
+      FROM b GROUP BY station_id, driver, bin)"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "ventilation_response": VENTILATION_RESPONSE,
     "station_health_report": STATION_HEALTH_REPORT,
     "aqi_histogram": AQI_HISTOGRAM,
     "station_feed_parse": STATION_FEED_PARSE,
