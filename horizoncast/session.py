@@ -67,15 +67,39 @@ def materialize(spark: SparkSession, df, job: str, name: str):
     return spark.read.parquet(path)
 
 
+class Workspace:
+    """Tables that one run of a job keeps below the work folder.
+
+    ``store`` cuts lineage: a lost executor re-reads the table instead of
+    replaying the plan. ``drop`` removes tables of this run once nothing reads
+    them any more; it touches no folder that this object did not write.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.root = run_dir(spark, job)
+        self._paths: dict[str, str] = {}
+
+    def store(self, df, name: str):
+        path = f"{self.root}/{uuid.uuid4().hex[:8]}-{name}"
+        self._paths[name] = path
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, *names: str) -> None:
+        for name in names:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(self._paths.pop(name))
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per session).
 
-    Jobs that run Python on executors (``mapInPandas``) need it; the package
-    is zipped into the work folder and added with ``addPyFile``, which Spark
-    copies to every executor. Deployments that install the package on the
-    executors already can skip this.
+    Jobs that run Python on executors need it. The package is zipped beside
+    the driver, and ``addPyFile`` has Spark serve it to every executor.
     """
     import os
+    import tempfile
     import zipfile
 
     import horizoncast
@@ -84,15 +108,7 @@ def ship_package(spark: SparkSession) -> None:
     if getattr(sc, "_horizoncast_shipped", False):
         return
     root = os.path.dirname(horizoncast.__file__)
-    base = work_dir(spark)
-    local = base[len("file:"):] if base.startswith("file:") else base
-    if "://" in local:
-        # Remote work folders: the package is expected on executors (--py-files).
-        sc._horizoncast_shipped = True
-        return
-    folder = f"{local}/horizoncast/package/{uuid.uuid4().hex}"
-    os.makedirs(folder, exist_ok=True)
-    path = f"{folder}/horizoncast.zip"
+    path = os.path.join(tempfile.mkdtemp(prefix="horizoncast-"), "horizoncast.zip")
     with zipfile.ZipFile(path, "w") as zf:
         for dirpath, _, files in os.walk(root):
             for f in files:
