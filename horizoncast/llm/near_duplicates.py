@@ -137,30 +137,23 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
         for batch in batches:
             for low, high in row_slices(batch.column(1)):
                 found = shingle_sets(batch.column(1).slice(low, high - low), width)
+                ends = np.cumsum([0, *map(len, found)])
+                joined = pa.array(np.concatenate(found).view(np.int64))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(low, high - low), pa.array([s.tobytes() for s in found], pa.binary())],
+                    [batch.column(0).slice(low, high - low), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), joined)],
                     names=["node", "shingles"])
 
     texts = docs.withColumn("text_hash", F.xxhash64("text")).alias("d").join(
         wanted.alias("w"), (F.col("d.text_hash") == F.col("w.text_hash")) & F.col("d.doc_id").eqNullSafe(F.col("w.doc_id")))
-    return texts.select("node", "text").mapInArrow(sets, "node long, shingles binary").dropDuplicates(["node"])
+    return texts.select("node", "text").mapInArrow(sets, "node long, shingles array<long>").dropDuplicates(["node"])
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (a, b) whose full sets reach the similarity."""
-    def confirm(batches):
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = (np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in (x, y))
-                both = np.sort(np.concatenate([x, y]))
-                common = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * common >= percent * (len(both) - common))
-            yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
     full = pairs.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b") \
         .join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
-    return full.select("a", "b", "left", "right").mapInArrow(confirm, "a long, b long")
+    common = F.size(F.array_intersect("left", "right"))
+    return full.filter(100 * common >= percent * (F.size("left") + F.size("right") - common)).select("a", "b")
 
 
 def components(work: Workspace, links: DataFrame, name: str) -> DataFrame:
