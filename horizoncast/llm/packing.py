@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from horizoncast.llm.encoding import id_encoder, read_tokenizer, tokenizer_path
+from horizoncast.llm.encoding import id_encoder, id_width, narrow_ids, read_tokenizer, tokenizer_path, wide_ids
 from horizoncast.session import Workspace, ship_package
 
 GROUP_PIECES = 50_000
@@ -38,8 +38,8 @@ def piece_bounds(n: int, capacity: int) -> list[tuple[int, int]]:
     return [(0, first), *((at, capacity) for at in range(first, n, capacity))]
 
 
-def encode_pieces(docs: DataFrame, tokenizer_json: str, end_id: int, capacity: int) -> DataFrame:
-    """One row per piece, with its ids as little-endian unsigned 32-bit integers."""
+def encode_pieces(docs: DataFrame, tokenizer_json: str, end_id: int, capacity: int, width: int) -> DataFrame:
+    """One row per piece, with its ids as little-endian integers of ``width`` bytes."""
     end = int(end_id).to_bytes(4, "little")
 
     def encode(batches):
@@ -52,7 +52,7 @@ def encode_pieces(docs: DataFrame, tokenizer_json: str, end_id: int, capacity: i
                 ids = encoder.encode(text.as_py()) + end
                 for piece, (start, length) in enumerate(piece_bounds(len(ids) // 4, capacity)):
                     rows.append((row.as_py(), doc_id.as_py(), piece, start, length,
-                                 ids[4 * start : 4 * (start + length)]))
+                                 narrow_ids(ids[4 * start : 4 * (start + length)], width)))
                 held += len(ids)
                 if held > OUTPUT_BYTES:
                     yield pa.RecordBatch.from_arrays(
@@ -174,10 +174,19 @@ def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer_file: str, en
     """
     ship_package(spark)
     work = Workspace(spark, "packing")
-    pieces = work.store(encode_pieces(docs, read_tokenizer(tokenizer_file), end_id, capacity), "pieces")
+    tokenizer_json = read_tokenizer(tokenizer_file)
+    width = id_width(tokenizer_json, end_id)
+    pieces = work.store(encode_pieces(docs, tokenizer_json, end_id, capacity, width), "pieces")
     places = place_pieces(work, pieces.select("row", "piece", "length"), capacity)
-    return pieces.join(places, ["row", "piece"]).select(
-        "doc_id", "piece", "start", "length", "ids", "sequence_id", "offset")
+    packed = pieces.join(places, ["row", "piece"]).select(
+        "doc_id", "piece", "start", "length", "sequence_id", "offset", "ids")
+
+    def widen(batches):
+        for batch in batches:
+            ids = pa.array([wide_ids(x.as_buffer(), width) for x in batch.column(6)], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:6], ids], names=batch.schema.names)
+
+    return packed.mapInArrow(widen, packed.schema)
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

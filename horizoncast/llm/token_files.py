@@ -19,16 +19,14 @@ from __future__ import annotations
 
 import functools
 import hashlib
-import json
 
-import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from horizoncast.llm.encoding import id_encoder, read_tokenizer, tokenizer_path
+from horizoncast.llm.encoding import id_encoder, id_width, narrow_ids, read_tokenizer, tokenizer_path, wide_ids
 from horizoncast.session import Workspace, run_dir, ship_package
 
 SAMPLE_DOCUMENTS = 500
@@ -43,10 +41,6 @@ _SEGMENT = pa.schema([
 ])
 
 
-def _serialise(ids: bytes, width: int) -> bytes:
-    return np.frombuffer(ids, dtype="<u4").astype(f"<u{width}").tobytes()
-
-
 def train_dictionary(docs: DataFrame, tokenizer_json: str, end_id: int, width: int) -> bytes:
     """Dictionary content from at most SAMPLE_DOCUMENTS documents of moderate length."""
     texts = (
@@ -55,7 +49,7 @@ def train_dictionary(docs: DataFrame, tokenizer_json: str, end_id: int, width: i
         .orderBy(F.xxhash64("text")).limit(SAMPLE_DOCUMENTS).collect()
     )
     encoder, end = id_encoder(tokenizer_json), int(end_id).to_bytes(4, "little")
-    samples = [_serialise(encoder.encode(r.text) + end, width) for r in texts]
+    samples = [narrow_ids(encoder.encode(r.text) + end, width) for r in texts]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except (zstandard.ZstdError, ValueError):
@@ -83,7 +77,7 @@ def _frames(docs: DataFrame, tokenizer_json: str, end_id: int, content: bytes, w
             for text in batch.column(1):
                 ids = encoder.encode(text.as_py()) + end
                 lengths.append(len(ids) // 4)
-                frames.append(compressor.compress(_serialise(ids, width)))
+                frames.append(compressor.compress(narrow_ids(ids, width)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(lengths, pa.int64()), pa.array(frames, pa.binary())],
                 names=["doc_id", "n_tokens", "frame"])
@@ -127,8 +121,7 @@ def write_token_files(spark: SparkSession, docs: DataFrame, tokenizer_file: str,
     ship_package(spark)
     work = Workspace(spark, "token-files")
     tokenizer_json = read_tokenizer(tokenizer_file)
-    vocabulary = json.loads(tokenizer_json)["model"]["vocab"]
-    width = 2 if max(len(vocabulary), end_id + 1) <= 1 << 16 else 4
+    width = id_width(tokenizer_json, end_id)
     content = train_dictionary(docs, tokenizer_json, end_id, width)
     name = hashlib.sha256(content).hexdigest()
     spark.createDataFrame([(name, width, bytearray(content))], "name string, width int, content binary") \
@@ -174,7 +167,7 @@ def read_token_files(spark: SparkSession, path: str, doc_ids: list[int] | None =
                         ids.append(doc_id)
                         starts.append(start)
                         lengths.append(len(raw) // width)
-                        arrays.append(np.frombuffer(raw, dtype=f"<u{width}").astype("<u4").tobytes())
+                        arrays.append(wide_ids(raw, width))
                     at, start = end, start + n
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids, pa.int64()), pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()),
