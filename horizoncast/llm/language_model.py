@@ -33,12 +33,12 @@ from pyspark.sql import functions as F
 from horizoncast.llm.words import mix, row_slices, word_hashes
 from horizoncast.session import Workspace, ship_package
 
-FILTER_BYTES = 256 << 20
+FILTER_BYTES = 128 << 20
 SHARD_TEXT_BYTES = 24 << 20
-BITS_PER_ENTRY = 12
+BITS_PER_ENTRY = 10
 HEAD_WORDS = 1 << 20
 SLICE_BYTES = 16 << 20
-LEVEL_BASE = 1.3
+LEVEL_BASE = 1.5
 SMOOTHING = 100.0
 
 END = np.uint64(0x656E64)
@@ -201,8 +201,10 @@ def train_language_model(spark: SparkSession, docs: DataFrame, work: Workspace)
 
     filters = []
     for kind in (0, 1):
-        bits = {r.shard: r.bits for r in summed.filter(F.col("kind") == kind).select("shard", "bits").collect()}
-        parts = [np.frombuffer(bits.get(s, bytes(8)), dtype=np.uint64) for s in range(shards)]
+        # Read shard by shard: together they are at most FILTER_BYTES.
+        stored = summed.filter(F.col("kind") == kind).select("shard", "bits").toLocalIterator()
+        bits = {r.shard: np.frombuffer(r.bits, dtype=np.uint64) for r in stored}
+        parts = [bits.pop(s, np.zeros(1, dtype=np.uint64)) for s in range(shards)]
         filters.append(FrequencyFilter(np.concatenate(parts), np.cumsum([0, *map(len, parts)])))
     model = LanguageModel(*filters, hashes[order], np.array(head["n"], dtype=np.int64)[order],
                           int(totals.tokens), int(totals.distinct))
