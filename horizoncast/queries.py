@@ -451,10 +451,11 @@ def csv_seed_backfill(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hourly_refresh(spark: SparkSession, root: str, past_days: int = 14) -> DataFrame:
-    """Backfill what had landed before the refresh window, then refresh the window.
+    """Backfill what had landed before the refresh window, then refresh what changed since.
 
-    The refresh time is the newest observed hour. Rows in the window equal a
-    full rebuild's observed rows; the store is returned.
+    The refresh time is the newest observed hour. Every hour that later
+    payloads affect is rebuilt, so the store equals a full rebuild's observed
+    rows; it is returned.
     """
     out = run_dir(spark, "hourly_refresh")
     aq_raw = read_table(spark, root, "aq_payloads")
@@ -466,7 +467,9 @@ def hourly_refresh(spark: SparkSession, root: str, past_days: int = 14) -> DataF
     old_w = st.weather_stitch(w_raw.where(F.col("fetched_at") < cut))
     path, staging = f"{out}/features", f"{out}/staging"
     jobs.backfill(spark, old_s, old_w, path, staging, keep_unobserved=False)
-    jobs.refresh(spark, s, st.weather_stitch(w_raw), path, staging, as_of, past_days)
+    changes = [jobs.earliest_change(raw.where(F.col("fetched_at") >= cut)) for raw in (aq_raw, w_raw)]
+    jobs.refresh(spark, s, st.weather_stitch(w_raw), path, staging, as_of, past_days,
+                 min((c for c in changes if c), default=None))
     return spark.read.parquet(path)
 
 
