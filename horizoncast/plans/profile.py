@@ -277,8 +277,8 @@ def ventilation_response(j: DataFrame, q: int = 10) -> DataFrame:
         F.first("edges").alias("_e"), F.avg("aqi").alias("mean_aqi"), F.count(F.lit(1)).alias("n")
     ).select(
         ST, "driver", F.col("bin").cast("int").alias("bin"),
-        F.col("_e")[F.col("bin")].alias("lo"),
-        F.coalesce(F.col("_e")[F.col("bin") + 1], F.col("_e")[F.col("bin")]).alias("hi"),
+        F.get("_e", F.col("bin")).alias("lo"),
+        F.coalesce(F.get("_e", F.col("bin") + 1), F.get("_e", F.col("bin"))).alias("hi"),
         "mean_aqi", "n",
     )
 

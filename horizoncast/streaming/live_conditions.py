@@ -36,21 +36,30 @@ def merge_batch(spark: SparkSession, batch: DataFrame, stations: DataFrame, tabl
     if version:
         current = spark.read.parquet(f"{table}/v{version[-1]}")
         new = _winners(current.unionByName(new))
-    nxt = (version[-1] + 1) if version else 0
+    nxt = next_version(spark, table)
     new.write.parquet(f"{table}/v{nxt}")
     version.append(nxt)
 
 
-def latest_version(spark: SparkSession, table: str) -> list:
+def _versions(spark: SparkSession, table: str) -> dict[int, bool]:
+    """Version numbers in the table's folder, and whether each was written completely."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(table)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(p):
-        return []
+        return {}
     names = [s.getPath().getName() for s in fs.listStatus(p)]
-    done = [int(n[1:]) for n in names if n.startswith("v") and n[1:].isdigit()
-            and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{table}/{n}/_SUCCESS"))]
-    return sorted(done)
+    return {int(n[1:]): fs.exists(jvm.org.apache.hadoop.fs.Path(f"{table}/{n}/_SUCCESS"))
+            for n in names if n.startswith("v") and n[1:].isdigit()}
+
+
+def latest_version(spark: SparkSession, table: str) -> list:
+    return sorted(n for n, complete in _versions(spark, table).items() if complete)
+
+
+def next_version(spark: SparkSession, table: str) -> int:
+    """A number that no version has, not even one that an interrupted write left behind."""
+    return max(_versions(spark, table), default=-1) + 1
 
 
 def run(spark: SparkSession, landing: str, stations: DataFrame, out_dir: str) -> DataFrame:

@@ -7,6 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from horizoncast import queries as Q
+from horizoncast.session import run_dir
+from horizoncast.streaming import live_conditions
+from horizoncast.plans import profile
 from horizoncast import spec
 from horizoncast.operators import store
 from horizoncast.plans import explain, training
@@ -43,21 +46,35 @@ def test_live_conditions_stream_equals_batch(spark, data_dir):
     assert got == want
 
 
-def test_refresh_equals_rebuild_on_its_window(spark, data_dir):
-    root = f"{data_dir}/sf0.01"
-    refreshed = Q.hourly_refresh(spark, root)
+@pytest.mark.parametrize("job", [Q.hourly_refresh, Q.stream_refresh])
+def test_refreshed_store_equals_full_rebuild(spark, data_dir, job):
+    root = f"{data_dir}/sf0.001"
+    refreshed = job(spark, root)
     full = Q.feature_table_build(spark, root).where(F.col("aqi").isNotNull())
-    as_of = aq_series(spark, root).agg(F.max(spec.TS)).first()[0]
-    import datetime as dt
-    lo = as_of - dt.timedelta(days=14)
-    win = F.col(spec.TS).between(F.lit(lo).cast("timestamp_ntz"), F.lit(as_of).cast("timestamp_ntz"))
-    cols = [c for c in full.columns]
-    a = refreshed.where(win).select(*cols)
-    b = full.where(win).select(*cols)
+    a, b = refreshed.select(*full.columns), full
     assert a.count() == b.count() > 0
     assert a.exceptAll(b).count() == 0
 
 
+def test_ventilation_response_with_one_driver_value(spark):
+    """Made-up hours of calm air: every edge is equal, so one bin remains."""
+    hours = spark.range(48).select(
+        F.lit(1).cast("long").alias(spec.STATION), F.expr("timestamp_ntz'2024-01-01' + make_interval(0,0,0,0,id)").alias(spec.TS),
+        F.col("id").cast("double").alias("aqi"), F.lit(500.0).alias("boundary_layer_height"), F.lit(2.0).alias("wind_speed_10m"))
+    for name in spec.WEATHER_COLUMNS:
+        if name not in hours.columns:
+            hours = hours.withColumn(name, F.lit(1.0))
+    rows = profile.ventilation_response(hours).collect()
+    assert {(r.driver, r.bin, r.lo, r.hi, r.n) for r in rows} == {("ventilation", 0, 1000.0, 1000.0, 48), ("blh", 0, 500.0, 500.0, 48)}
+
+
+def test_interrupted_version_is_passed_over(spark):
+    table = run_dir(spark, "test-versions")
+    spark.range(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{table}/v0")
+    assert live_conditions.latest_version(spark, table) == []
+    assert live_conditions.next_version(spark, table) == 1
+
+
 def test_tree_attributions_add_up(spark, data_dir):
     rows = Q._model_rows(spark, f"{data_dir}/sf0.01", "test_tree")
     part, model = Q._depthwise_model(rows, 24)
