@@ -101,9 +101,9 @@ def judge_findings(labelled: DataFrame, findings: DataFrame) -> DataFrame:
     learned.
     """
     columns = [*SHAPE, *AROUND]
-    order = Window.partitionBy("label").orderBy(F.xxhash64("found", "before"), "row", "place")
-    sample = labelled.withColumn("turn", F.row_number().over(order)).filter(F.col("turn") <= LABELLED_ROWS)
-    sample = sample.select("label", *columns)
+    order = [F.xxhash64("found", "before"), F.col("row"), F.col("place")]
+    secret, plain = (labelled.filter(F.col("label") == label).orderBy(*order).limit(LABELLED_ROWS) for label in (1, 0))
+    sample = secret.unionByName(plain).select("label", *columns)
     kinds = [r.label for r in sample.select("label").distinct().collect()]
     if len(kinds) < 2:
         return findings.withColumn("score", F.lit(float(kinds[0]) if kinds else 0.0))
