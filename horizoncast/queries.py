@@ -19,7 +19,7 @@ from horizoncast import spec
 from horizoncast.operators import stitch as st
 from horizoncast.operators import store
 from horizoncast.operators.gapfill import gap_fill as fill_gaps
-from horizoncast.operators.features import horizon_feature_columns
+from horizoncast.operators.features import shared_inputs, weather_ahead_inputs
 from horizoncast.plans import explain, forecasting, history, jobs, learners, profile, quality, registry, training
 from horizoncast.plans.series import (
     aq_grid, aq_series, joined, stored_aq_series, stored_weather_series, weather_grid, weather_series,
@@ -630,11 +630,12 @@ def ablation_study(spark: SparkSession, root: str) -> DataFrame:
     table = _feature_rows(spark, root, "ablation_study")
     out = []
     for h in spec.HORIZONS:
-        full = horizon_feature_columns(table.columns, h)
+        shared, ahead = shared_inputs(), weather_ahead_inputs(h)
+        current_weather = {*spec.WEATHER_COLUMNS, *spec.WEATHER_CONTEXT}
         arms = {
-            "history_only": [c for c in full if not c.startswith(f"fc{h}_")],
-            "forecast_only": [c for c in full if c not in CURRENT_WEATHER],
-            "full": full,
+            "history_only": shared,
+            "forecast_only": [name for name in shared if name not in current_weather] + ahead,
+            "full": shared + ahead,
         }
         for arm, feats in arms.items():
             rows = materialize(spark, _horizon_rows(table, h, feats), "ablation_study", f"h{h}_{arm}")
@@ -701,7 +702,7 @@ def model_contest(spark: SparkSession, root: str, quick: bool = True) -> DataFra
     forest_preset = learners.QUICK_WIDE_FOREST if quick else learners.ForestPreset()
     results = []
     for h in spec.HORIZONS:
-        feats = horizon_feature_columns(table.columns, h)
+        feats = shared_inputs() + weather_ahead_inputs(h)
         rows = materialize(spark, _horizon_rows(table, h, feats), "model_contest", f"h{h}")
         train, fit_val, test = rows.where(training.is_train()), rows.where(training.is_train()), rows.where(F.col("split") == "test")
         n_train = train.count()
@@ -741,15 +742,11 @@ def model_contest(spark: SparkSession, root: str, quick: bool = True) -> DataFra
     version = F.when(F.col("is_winner"), (F.coalesce(F.col("_v"), F.lit(0)) + 1).cast("int"))
     final = ranked.select("horizon_h", "model_name", "is_baseline", "n_train", "n_test", "rmse", "mae", "r2",
                           "rank", "is_winner", "is_fallback", version.alias("registered_version"))
-    final.where(F.col("is_winner")).withColumn("feature_count", F.lit(None).cast("int")) \
+    inputs = F.coalesce(*[F.when(F.col("horizon_h") == h, F.array(*map(F.lit, shared_inputs() + weather_ahead_inputs(h))))
+                          for h in spec.HORIZONS])
+    final.where(F.col("is_winner")).withColumn("feature_names", inputs).withColumn("feature_count", F.size("feature_names")) \
         .write.parquet(f"{out_dir}/registered")
     return final
 
 
 IMPORTANCE_SCHEMA = "horizon_h int, feature string, importance double, rank int, kind string"
-
-CURRENT_WEATHER = (
-    *spec.WEATHER_COLUMNS, "wind_dir_sin", "wind_dir_cos", "wind_speed_10m_rolling_mean_24h",
-    "boundary_layer_height_rolling_mean_24h", "temperature_2m_rolling_mean_24h", "precip_sum_24h",
-    "ventilation_index",
-)
