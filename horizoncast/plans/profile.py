@@ -95,10 +95,9 @@ def aqi_histogram(s: DataFrame, bins: int = 70) -> DataFrame:
         )),
     ).where(F.col("x").isNotNull())
     rng = vals.groupBy(ST, "scale").agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
-    width = (F.col("hi") - F.col("lo")) / bins
 
     def edge(b: Column) -> Column:
-        return F.when(b >= bins, F.col("hi")).otherwise(F.col("lo") + (F.col("hi") - F.col("lo")) * (b - 1) / bins)
+        return F.when(b > bins, F.col("hi")).otherwise(F.col("lo") + (F.col("hi") - F.col("lo")) * (b - 1) / bins)
 
     raw = F.floor((F.col("x") - F.col("lo")) * bins / (F.col("hi") - F.col("lo"))).cast("int") + 1
     raw = F.least(F.greatest(raw, F.lit(1)), F.lit(bins))
@@ -109,10 +108,8 @@ def aqi_histogram(s: DataFrame, bins: int = 70) -> DataFrame:
     b = F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(F.least(F.greatest(fixed, F.lit(1)), F.lit(bins)))
     counts = vals.join(rng, [ST, "scale"]).groupBy(ST, "scale", b.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
     allbins = rng.select(ST, "scale", "lo", "hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
-    lo_b = F.col("lo") + width * (F.col("bin") - 1)
-    hi_b = F.when(F.col("bin") == bins, F.col("hi")).otherwise(F.col("lo") + width * F.col("bin"))
     return allbins.join(counts, [ST, "scale", "bin"], "left").select(
-        ST, "scale", F.col("bin").cast("int").alias("bin"), lo_b.alias("lo"), hi_b.alias("hi"),
+        ST, "scale", F.col("bin").cast("int").alias("bin"), edge(F.col("bin")).alias("lo"), edge(F.col("bin") + 1).alias("hi"),
         F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
     )
 

@@ -541,19 +541,14 @@ STATION_HEALTH_REPORT = _HEALTH
 AQI_HISTOGRAM = _with(_FLAT) + """, v AS (
   SELECT station_id, 'linear' AS scale, aqi AS x FROM S WHERE aqi IS NOT NULL
   UNION ALL SELECT station_id, 'log', ln(1 + aqi) FROM S WHERE aqi > -1
-), r AS (SELECT station_id, scale, min(x) lo, max(x) hi FROM v GROUP BY 1, 2),
-e AS (SELECT v.*, r.lo, r.hi, least(greatest(CAST(floor((x - lo) * 70 / (hi - lo)) AS INTEGER) + 1, 1), 70) AS raw
-  FROM v JOIN r USING (station_id, scale) WHERE r.hi > r.lo),
-b AS (SELECT station_id, scale, CASE
-    WHEN x < (CASE WHEN raw >= 70 THEN hi ELSE lo + (hi - lo) * (raw - 1) / 70 END) THEN raw - 1
-    WHEN raw < 70 AND x >= (CASE WHEN raw + 1 >= 70 THEN hi ELSE lo + (hi - lo) * raw / 70 END) THEN raw + 1
-    ELSE raw END AS bin FROM e
-  UNION ALL SELECT v.station_id, v.scale, 1 FROM v JOIN r USING (station_id, scale) WHERE r.hi = r.lo),
-c AS (SELECT station_id, scale, least(greatest(bin, 1), 70) AS bin, count(*) n FROM b GROUP BY 1, 2, 3),
-allb AS (SELECT station_id, scale, lo, hi, unnest(range(1, 71)) AS bin FROM r)
-SELECT a.station_id, a.scale, CAST(a.bin AS INTEGER) AS bin, lo + (hi - lo) / 70 * (a.bin - 1) AS lo,
-  CASE WHEN a.bin = 70 THEN hi ELSE lo + (hi - lo) / 70 * a.bin END AS hi, coalesce(c.n, 0) AS n
-FROM allb a LEFT JOIN c USING (station_id, scale, bin)"""
+), r AS (SELECT station_id, scale, min(x) AS least, max(x) AS most FROM v GROUP BY 1, 2),
+b AS (SELECT *, least + (most - least) * (bin - 1) / 70 AS lo,
+    CASE WHEN bin = 70 THEN most ELSE least + (most - least) * bin / 70 END AS hi
+  FROM (SELECT *, CAST(unnest(range(1, 71)) AS INTEGER) AS bin FROM r))
+SELECT b.station_id, b.scale, b.bin, b.lo, b.hi, count(v.x) AS n
+FROM b LEFT JOIN v ON v.station_id = b.station_id AND v.scale = b.scale
+  AND CASE WHEN least = most THEN bin = 1 ELSE x >= b.lo AND (x < b.hi OR bin = 70) END
+GROUP BY ALL"""
 
 VENTILATION_RESPONSE = _with(_FLAT, _WEATHER) + """, c AS (
   SELECT * FROM J WHERE aqi IS NOT NULL AND boundary_layer_height IS NOT NULL AND wind_speed_10m IS NOT NULL
