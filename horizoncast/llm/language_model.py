@@ -6,9 +6,10 @@ own, so its count is read back by probing level after level until one is
 missing. Workers get the filter by broadcast and smooth each pair's count with
 its word's probability.
 
-The filter is built in shards of the n-gram space. A shard that would exceed
-its part of ``FILTER_BYTES`` leaves out its rarest n-grams, which then score as
-unseen; this bounds the broadcast whatever the corpus holds.
+The filter is built in shards of the n-gram space and holds every n-gram, so it
+grows with the corpus. Its shards are broadcast in blocks of ``FILTER_BYTES``.
+If there are several, a worker reads one after the other for each slice of
+text, so it never holds more than one.
 
 The exact unigram baseline reads the most frequent words from a bounded
 broadcast table and joins only the others, summed by document, with their
@@ -22,12 +23,14 @@ no counts; an empty table gives no rows. Only ``doc_id`` and ``text`` are read.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from horizoncast.llm.words import mix, row_slices, word_hashes
@@ -85,15 +88,9 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return (((keys >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)).astype(np.int64)
 
 
-def build_shard(keys: np.ndarray, counts: np.ndarray, most_bytes: int) -> np.ndarray:
-    """Filter words of one shard; the rarest n-grams go if it would be too large."""
+def build_shard(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Filter words of one shard."""
     level = levels(counts)
-    most = most_bytes * 8 // BITS_PER_ENTRY
-    if level.sum() > most:
-        by_level = np.bincount(level, weights=level)
-        upward = np.cumsum(by_level[::-1])[::-1]
-        keep = level >= int(np.argmax(upward <= most)) if (upward <= most).any() else np.zeros(len(level), bool)
-        keys, level = keys[keep], level[keep]
     words = np.zeros(max(1, int(level.sum()) * BITS_PER_ENTRY // 64 + 1), dtype=np.uint64)
     for at in range(1, int(level.max(initial=0)) + 1):
         here = keys[level >= at]
@@ -104,17 +101,17 @@ def build_shard(keys: np.ndarray, counts: np.ndarray, most_bytes: int) -> np.nda
 
 @dataclass
 class FrequencyFilter:
-    """The shards of a log-frequency Bloom filter, end to end."""
+    """Shards of a log-frequency Bloom filter, end to end; those held elsewhere are empty."""
 
     words: np.ndarray
     starts: np.ndarray
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
-        """Quantised count of each key; never below the quantised true count."""
+        """Quantised count of each key, never below the quantised true count; 0 if its shard is empty."""
         found = np.zeros(len(keys), dtype=np.int64)
         shard = shard_of(keys, len(self.starts) - 1)
         start, size = self.starts[shard], np.diff(self.starts)[shard]
-        alive, level = np.arange(len(keys)), 1
+        alive, level = np.flatnonzero(size), 1
         while len(alive):
             word, bits = _entry(keys[alive], level, size[alive])
             alive = alive[(self.words[start[alive] + word] & bits) == bits]
@@ -123,12 +120,49 @@ class FrequencyFilter:
         return level_counts(found)
 
 
+def filter_blocks(rows: Iterable[Row], shards: int) -> Iterator[tuple[FrequencyFilter, FrequencyFilter]]:
+    """Filters of words and of pairs that hold the shards in ``rows`` (kind, shard, bits), FILTER_BYTES at a time."""
+    held, size = {}, 0
+
+    def block():
+        for kind in (0, 1):
+            parts = [held.pop((kind, s), np.zeros(0, dtype=np.uint64)) for s in range(shards)]
+            yield FrequencyFilter(np.concatenate(parts), np.cumsum([0, *map(len, parts)]))
+
+    for row in rows:
+        if held and size + len(row.bits) > FILTER_BYTES:
+            yield tuple(block())
+            size = 0
+        held[row.kind, row.shard] = np.frombuffer(row.bits, dtype=np.uint64)
+        size += len(row.bits)
+    if held:
+        yield tuple(block())
+
+
+def read_blocks(sent: list[Broadcast]) -> Iterator[tuple[FrequencyFilter, FrequencyFilter]]:
+    """The broadcast blocks; a single one stays in memory, several are read anew each time."""
+    for block in sent:
+        path = getattr(block, "_path", None)
+        yield block.load_from_path(path) if len(sent) > 1 and path else block.value
+
+
+def joined_batches(batches: Iterable[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """``batches`` put together until they hold ``least`` bytes."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= least:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            held, size = [], 0
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """What scoring needs: the filters, exact counts of frequent words, totals."""
+    """What scoring needs besides the filter: exact counts of frequent words, totals."""
 
-    words: FrequencyFilter
-    pairs: FrequencyFilter
     head: np.ndarray
     head_counts: np.ndarray
     tokens: int
@@ -166,19 +200,18 @@ def _sum_counts(frame: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return keys[first], np.add.reduceat(counts, first) if len(keys) else counts
 
 
-def train_language_model(spark: SparkSession, docs: DataFrame, work: Workspace) -> tuple[LanguageModel, DataFrame]:
-    """The model of ``docs`` (text) and the exact counts (word, n) of all its words."""
+def train_language_model(spark: SparkSession, docs: DataFrame, work: Workspace) -> tuple[LanguageModel, list[Broadcast], DataFrame]:
+    """The model of ``docs`` (text), its filter's blocks and the exact counts (word, n) of words outside the head."""
     ship_package(spark)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(1, math.ceil(size / SHARD_TEXT_BYTES))
-    most_bytes = FILTER_BYTES // (2 * shards)
     gathered = _gather(docs, shards)
 
     def summarise(frame: pd.DataFrame) -> pd.DataFrame:
         kind, shard = int(frame["kind"].iloc[0]), int(frame["shard"].iloc[0])
         keys, counts = _sum_counts(frame)
         return pd.DataFrame({
-            "kind": [kind], "shard": [shard], "bits": [build_shard(keys, counts, most_bytes).tobytes()],
+            "kind": [kind], "shard": [shard], "bits": [build_shard(keys, counts).tobytes()],
             "keys": [keys.astype("<i8").tolist() if kind == 0 else None],
             "counts": [counts.tolist() if kind == 0 else None]})
 
@@ -199,29 +232,27 @@ def train_language_model(spark: SparkSession, docs: DataFrame, work: Workspace)
     hashes = np.array(head["word"], dtype=np.int64).astype(np.uint64)
     order = np.argsort(hashes)
 
-    filters = []
-    for kind in (0, 1):
-        # Read shard by shard: together they are at most FILTER_BYTES.
-        stored = summed.filter(F.col("kind") == kind).select("shard", "bits").toLocalIterator()
-        bits = {r.shard: np.frombuffer(r.bits, dtype=np.uint64) for r in stored}
-        parts = [bits.pop(s, np.zeros(1, dtype=np.uint64)) for s in range(shards)]
-        filters.append(FrequencyFilter(np.concatenate(parts), np.cumsum([0, *map(len, parts)])))
-    model = LanguageModel(*filters, hashes[order], np.array(head["n"], dtype=np.int64)[order],
-                          int(totals.tokens), int(totals.distinct))
-    return model, words.filter(grade < least)
+    stored = summed.select("kind", "shard", "bits").toLocalIterator()
+    blocks = [spark.sparkContext.broadcast(block) for block in filter_blocks(stored, shards)]
+    model = LanguageModel(hashes[order], np.array(head["n"], dtype=np.int64)[order], int(totals.tokens), int(totals.distinct))
+    return model, blocks, words.filter(grade < least)
 
 
-def score_slice(model: LanguageModel, column: pa.Array) -> dict[str, list | np.ndarray]:
+def score_slice(model: LanguageModel, blocks: Iterable[tuple[FrequencyFilter, FrequencyFilter]], column: pa.Array) -> dict[str, list | np.ndarray]:
     """Scores of each text, and its words that the head lacks."""
     n = len(column)
     tokens, text = token_hashes(column)
     distinct, place = np.unique(tokens, return_inverse=True)
-    counts = model.words.counts(np.append(distinct, END))
+    singles, doubles = np.append(distinct, END), pair_keys(tokens, text)[0]
+    counts, pairs = np.zeros(len(singles)), np.zeros(len(doubles))
+    for of_words, of_pairs in blocks:
+        counts += of_words.counts(singles)
+        pairs += of_pairs.counts(doubles)
     before = np.full(len(tokens), len(distinct))
     same = text[1:] == text[:-1]
     before[1:][same] = place[:-1][same]
     context = counts[before]
-    pairs = np.minimum(model.pairs.counts(pair_keys(tokens, text)[0]), context)
+    pairs = np.minimum(pairs, context)
     plain = (counts[place] + 1) / (model.tokens + model.distinct + 1)
     logs = np.log10((pairs + SMOOTHING * plain) / (context + SMOOTHING))
 
@@ -248,14 +279,16 @@ def score_texts(spark: SparkSession, docs: DataFrame, trains: Column) -> DataFra
     work = Workspace(spark, "language-model")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
                        trains.alias("trained"))
-    model, others = train_language_model(spark, docs.filter("trained").select("text"), work)
+    model, blocks, others = train_language_model(spark, docs.filter("trained").select("text"), work)
     sent = spark.sparkContext.broadcast(model)
 
     def score(batches):
-        for batch in batches:
-            for low, high in row_slices(batch.column(3)):
+        # Larger slices, so that several blocks are read less often.
+        several = len(blocks) > 1
+        for batch in joined_batches(batches, SLICE_BYTES) if several else batches:
+            for low, high in row_slices(batch.column(3), *[SLICE_BYTES] * several):
                 part = batch.slice(low, high - low)
-                scored = score_slice(sent.value, part.column(3))
+                scored = score_slice(sent.value, read_blocks(blocks), part.column(3))
                 yield pa.RecordBatch.from_arrays([*part.columns[:3], *[pa.array(c) for c in scored.values()]],
                                                  names=["row", "doc_id", "trained", *scored])
 

@@ -162,11 +162,22 @@ def test_language_model_baseline_and_filter(spark, rows):
     assert sorted((r.n_tokens, r.n_known, round(r.base_score, 6)) for r in got) == want
     keys = np.random.default_rng(0).integers(0, 1 << 63, 5000).astype(np.uint64) * np.uint64(2)
     true = np.arange(5000) % 50 + 1
-    words = language_model.build_shard(keys, true, 1 << 20)
+    words = language_model.build_shard(keys, true)
     read = language_model.FrequencyFilter(words, np.array([0, len(words)])).counts(keys)
     assert (read >= language_model.level_counts(language_model.levels(true))).all()
 
 
+def test_language_model_keeps_every_pair_in_a_filter_of_several_blocks(spark, rows, monkeypatch):
+    def scores():
+        got = language_model.score_texts(spark, frame(spark, rows), F.lit(True)).collect()
+        return sorted((r.doc_id or 0, r.n_tokens, round(r.score, 6)) for r in got)
+
+    monkeypatch.setattr(language_model, "SHARD_TEXT_BYTES", 8 << 10)
+    whole = scores()
+    monkeypatch.setattr(language_model, "FILTER_BYTES", 4 << 10)
+    assert scores() == whole
+
+
 def test_fingerprints_follow_edits(spark):
     texts = [("a", prose(1, 300)), ("b", prose(1, 300)), ("c", prose(1, 300)[:-200] + prose(2, 30)), ("d", prose(3, 300)), ("e", ""), ("f", None)]
     df = order_minhash.with_fingerprint(spark.createDataFrame(texts, "name string, text string"), "text", "print")
