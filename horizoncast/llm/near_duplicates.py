@@ -10,11 +10,12 @@
    equal bits by chance, then exactly on the sets. The links form components.
 4. Buckets that still hold several components are joined with themselves, and
    only pairs of different components that the registers find similar enough
-   are confirmed. So large groups of copies are not compared pair by pair, and
-   no link that would connect two components in a shared bucket is lost.
+   are confirmed. So large groups of copies are not compared pair by pair.
 
+Two losses are possible, both rare and both falling fast above the threshold.
 With 28 bands of 5 registers a pair at similarity 0.8 shares no bucket with
-probability 2 in 100,000.
+probability 2 in 100,000. The estimate by registers, which comes before the
+exact comparison, rejects such a pair with probability 1 in 700,000.
 
 Defined cases: null and blank texts have no shingles and stay alone; a text
 shorter than a shingle is one shingle; repeated rows are copies; a null doc_id
@@ -42,7 +43,7 @@ BAND_REGISTERS = 5
 SIGNATURE_WORDS = REGISTERS // 64
 BEST_FIRSTS = 3
 #: Standard deviations by which a pair's estimate may fall short of the threshold.
-SLACK = 3.5
+SLACK = 5
 
 _LENDERS = np.argsort(np.random.default_rng(7).random((REGISTERS, REGISTERS)), axis=1).argsort(axis=1).astype(np.uint16)
 

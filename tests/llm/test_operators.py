@@ -141,6 +141,14 @@ def test_near_duplicates_equal_brute_force(spark, rows):
     assert found.filter("first").count() == len(set(label))
 
 
+def test_pair_at_the_threshold_with_unlike_registers_is_linked(spark):
+    # 889 of 1,111 shingles are common (0.8002), but 77 of the 512 register bits differ where 51 are expected.
+    words = [f"a1256x{i}" for i in range(1003)]
+    changed = words[:892] + [f"b1256x{i}" for i in range(111)]
+    found = near_duplicates.near_duplicates(spark, frame(spark, [(1, " ".join(words)), (2, " ".join(changed))]), width=4)
+    assert [r.component_id for r in found.collect()] == [1, 1]
+
+
 def test_search_equals_brute_force(spark):
     r = np.random.default_rng(3)
     codes = [(i, int(c)) for i, c in enumerate(r.integers(-(1 << 63), (1 << 63) - 1, 300))] + [(i, 77) for i in range(300, 400)] + [(400, None)]
