@@ -1,14 +1,17 @@
 """Secrets in texts: pattern findings, with false positives removed by a forest.
 
-A pattern finds long runs of key-like characters with a digit. A random forest
+A pattern finds long runs of key-like characters with a digit, and whatever is
+assigned to a name such as ``password``: values of at least four characters
+without blanks, quoted or not, but no calls or references. A random forest
 then judges each finding by its length, the changes between kinds of characters,
 how much of it dictionary words cover, whether it stands in a path or address,
 and the words around it. The dictionary holds the words that several documents
 use.
 
 The forest learns from labelled findings. ``assigned_secrets`` labels findings
-in the corpus itself: values in quotes that are assigned to a name such as
-``token`` or ``api_key`` are secrets. Each labelled finding is also learned
+in the corpus itself: values assigned to a name such as ``token`` or ``api_key``
+are secrets, unless they are plain words without quotes. Other findings near
+such a name are unclear and not learned. Each labelled finding is also learned
 without its surroundings, so that its own shape can decide where they say
 nothing.
 
@@ -27,8 +30,21 @@ from pyspark.sql import functions as F
 
 from horizoncast.session import Workspace
 
-CANDIDATE = r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]{0,64}[0-9])[A-Za-z0-9_+/=-]{16,}"
-NAMES = r"(?i)(key|token|secret|passw|pwd|auth|credential)\w*\W*$"
+NAME = "(?i:key|token|secret|passw|pwd|auth|credential)"
+NAMES = rf"{NAME}\w*\W*$"
+#: Names whose values are findings whatever they look like.
+_TELLING = "(?i:token|secret|passw|pwd|credential|(?:api|access|private|auth)[_-]?key)"
+_QUOTE = r"\\?[\"']?"
+# The short conditions come first, since most places fail them.
+_ASSIGNED = rf"(?<=[=:\s\"'])(?<=[=:]\s{{0,3}}{_QUOTE})(?<={_TELLING}\w{{0,24}}{_QUOTE}\s{{0,3}}[=:]\s{{0,3}}{_QUOTE})"
+_QUOTED = r"(?<=\")[^\s\"]{4,}?(?=\\?\")|(?<=')[^\s']{4,}?(?=\\?')"
+_PLAIN = r"[^\s\"'<>(){}\[\],;&]"
+_UNQUOTED = rf"(?<![\"'])(?![\w.]*[(\[{{]|[$=:\\])(?=[^\s\"']{{4}}){_PLAIN}+(?:&(?!\w+=){_PLAIN}*){{0,20}}(?<![.:?])"
+_RUN = "[A-Za-z0-9_+/-]"
+# A run ends at "=" unless that pads it, and is no secret's name that a value follows.
+_KEY_LIKE = (rf"(?<!{_RUN})(?=[A-Za-z_+/-]{{0,64}}[0-9])(?={_RUN}{{16}}|{_RUN}{{15}}=(?![\w+/=-])|{_RUN}{{14}}==(?![\w+/=-]))"
+             rf"(?!\w{{0,64}}{NAME}\w{{0,64}}=[\w\"'+/$-]){_RUN}+(?:={{1,2}}(?![\w+/=-]))?")
+CANDIDATE = rf"{_ASSIGNED}(?:{_QUOTED}|{_UNQUOTED})|{_KEY_LIKE}"
 WORD_BUCKETS = 16
 LABELLED_ROWS = 20_000
 DICTIONARY_DOCUMENTS = 3
@@ -90,8 +106,12 @@ def with_features(findings: DataFrame, words: DataFrame) -> DataFrame:
 
 
 def assigned_secrets(findings: DataFrame) -> DataFrame:
-    """``findings`` with label 1 where a quoted value is assigned to a secret's name."""
-    return findings.withColumn("label", F.col("named") * F.col("assigned") * F.col("quoted"))
+    """``findings`` with label 1 for values assigned to a secret's name, null for unclear ones, else 0."""
+    assigned = (F.col("named") == 1) & (F.col("assigned") == 1)
+    # Copies of a secret can make it a dictionary word; capitals or digits within still tell it from one.
+    words = (F.col("quoted") == 0) & (F.col("covered_share") > 0.9) & F.col("found").rlike(r"^\p{Lu}?[^\p{Lu}0-9]+$")
+    near = F.concat(F.right("before", F.lit(60)), "found").rlike(NAME)
+    return findings.withColumn("label", F.when(assigned, F.when(words, 0.0).otherwise(1.0)).when(~near, 0.0))
 
 
 def judge_findings(labelled: DataFrame, findings: DataFrame) -> DataFrame:

@@ -214,6 +214,23 @@ def test_secrets_are_masked_and_numbers_stay(spark):
     assert Counter(texts) == Counter([(i, t.replace(keys[i], secrets.MASK)) for i, t in docs] + ODD)
 
 
+def test_secrets_without_quotes_and_short_ones_are_masked(spark):
+    # All names and values are made up for this test.
+    def key(i):
+        return "%032x" % random.Random(i).getrandbits(128)
+
+    forms = [("API_KEY=", key, ""), ("api_key: ", key, ""), ("AWS_SECRET_ACCESS_KEY_2=", key, ""), ("password = \"", lambda i: f"hunter{i}x!9", "\""),
+             ("DB_PASSWORD=", lambda i: "qz" + "kvxwj"[i % 5] * 3 + "Rtp", "")]
+    docs, want = [], []
+    for i in range(300):
+        start, value, end = forms[i % 5] if i % 2 else ("order ", lambda i: f"4000{i:012d}", " came")
+        docs.append((i, f"{prose(i, 20)}\n{start}{value(i)}{end}\n{prose(i + 1, 9)}"))
+        want.append((i, docs[-1][1].replace(value(i), secrets.MASK) if i % 2 else docs[-1][1]))
+    docs.append((300, "password = input(1) and token = get_token(2)"))
+    got = secrets.mask_secrets(spark, frame(spark, docs)).select("doc_id", "text").collect()
+    assert sorted(map(tuple, got)) == [*want, docs[-1]]
+
+
 def test_empty_tables(spark):
     none = frame(spark, ODD).limit(0)
     path = tokenizer_path("byte_bpe_50k.json")
