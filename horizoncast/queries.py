@@ -19,8 +19,10 @@ from horizoncast import spec
 from horizoncast.operators import stitch as st
 from horizoncast.operators import store
 from horizoncast.operators.gapfill import gap_fill as fill_gaps
-from horizoncast.operators.features import shared_inputs, weather_ahead_inputs
-from horizoncast.plans import explain, forecasting, history, jobs, learners, profile, quality, registry, training
+from horizoncast.operators.features import feature_table, shared_inputs, weather_ahead_inputs
+from horizoncast.plans import (
+    explain, forecasting, history, jobs, learners, profile, quality, registry, stored_models, training,
+)
 from horizoncast.plans.series import (
     aq_grid, aq_series, joined, stored_aq_series, stored_weather_series, weather_grid, weather_series,
 )
@@ -365,6 +367,16 @@ def batch_scoring(spark: SparkSession, root: str) -> DataFrame:
     return forecasting.batch_scores(all_rows, models)
 
 
+def stored_model_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Forecasts for every station hour by each horizon's registered model as stored, or its stored stand-in."""
+    runs, trees, terms = (read_table(spark, root, name) for name in ("model_runs", "model_trees", "model_terms"))
+    models = stored_models.serving_models(runs, trees, terms).orderBy("horizon_h").collect()
+    features = feature_table(joined(spark, root), with_targets=False, fill=False)
+    inputs = [c for c in stored_models.needed_inputs(models) if c in features.columns and c != "aqi"]
+    features = materialize(spark, features.where("aqi IS NOT NULL").select(*spec.KEYS, "aqi", *inputs), "stored_model_scoring", "inputs")
+    return stored_models.score_stored(spark, features, models, trees, terms)
+
+
 def _published(spark: SparkSession, root: str, job: str) -> DataFrame:
     s = aq_series(spark, root)
     all_rows = materialize(

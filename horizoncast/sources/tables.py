@@ -98,6 +98,27 @@ MODEL_RUNS_SCHEMA = T.StructType(
     ]
 )
 
+_MODEL_KEY = [T.StructField("run_id", T.LongType()), T.StructField("horizon_h", T.IntegerType()),
+              T.StructField("model_name", T.StringType())]
+
+MODEL_TREES_SCHEMA = T.StructType(
+    _MODEL_KEY
+    + [
+        T.StructField("tree_no", T.IntegerType()),
+        T.StructField("node_no", T.IntegerType()),
+        T.StructField("feature", T.StringType()),
+        T.StructField("threshold", T.DoubleType()),
+        T.StructField("value", T.DoubleType()),
+        T.StructField("cover", T.LongType()),
+    ]
+)
+
+MODEL_TERMS_SCHEMA = T.StructType(
+    _MODEL_KEY
+    + [T.StructField("term", T.StringType())]
+    + [T.StructField(c, T.DoubleType()) for c in ("coefficient", "center", "scale")]
+)
+
 SCHEMAS = {
     "aq_payloads": AQ_PAYLOAD_SCHEMA,
     "weather_payloads": WEATHER_PAYLOAD_SCHEMA,
@@ -105,6 +126,8 @@ SCHEMAS = {
     "stations": STATIONS_SCHEMA,
     "ground_csv": GROUND_CSV_SCHEMA,
     "model_runs": MODEL_RUNS_SCHEMA,
+    "model_trees": MODEL_TREES_SCHEMA,
+    "model_terms": MODEL_TERMS_SCHEMA,
 }
 
 
