@@ -170,39 +170,53 @@ class LinearModel:
         return out
 
 
+@dataclass(frozen=True)
+class Moments:
+    """Row count, means and sums of products of deviations of the inputs and, last, the target."""
+
+    n: int
+    mean: np.ndarray
+    products: np.ndarray
+
+    def __add__(self, other: Moments) -> Moments:
+        n = self.n + other.n
+        apart = other.mean - self.mean
+        return Moments(n, self.mean + apart * (other.n / n),
+                       self.products + other.products + np.outer(apart, apart) * (self.n * other.n / n))
+
+    def ridge(self, features: Sequence[str], alpha: float = spec.RIDGE_ALPHA) -> LinearModel:
+        """The L2-penalised least-squares model of these rows, intercept unpenalised.
+
+        Solves the normal equations on standardised inputs:
+        (Z'Z + alpha I) b = Z'(y - mean y), intercept = mean y.
+        """
+        sd = np.sqrt(np.maximum(np.diag(self.products)[:-1] / self.n, 0.0))
+        scale = np.where(sd > 0, sd, 1.0)
+        ztz = self.products[:-1, :-1] / np.outer(scale, scale)
+        coef = np.linalg.solve(ztz + alpha * np.eye(len(scale)), self.products[:-1, -1] / scale)
+        return LinearModel(tuple(features), tuple(self.mean[:-1]), tuple(scale), tuple(coef), float(self.mean[-1]), self.n)
+
+
+def moments_by_group(rows: DataFrame, features: Sequence[str], group: Sequence[str], target: str = "y") -> dict[tuple, Moments]:
+    """Moments per group, from one aggregate over ``rows``; groups must be few."""
+    names = [*features, target]
+    pairs = [(i, k) for i in range(len(names)) for k in range(i, len(names))]
+    found = rows.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("n"), *[F.avg(name).alias(f"m{i}") for i, name in enumerate(names)],
+        *[(F.var_pop(names[i]) if i == k else F.covar_pop(names[i], names[k])).alias(f"c{i}_{k}") for i, k in pairs])
+    out = {}
+    for r in found.collect():
+        products = np.zeros((len(names), len(names)))
+        for i, k in pairs:
+            products[i, k] = products[k, i] = r[f"c{i}_{k}"] * r["n"]
+        out[tuple(r[g] for g in group)] = Moments(r["n"], np.array([r[f"m{i}"] for i in range(len(names))]), products)
+    return out
+
+
 def fit_ridge_by_group(train: DataFrame, features: Sequence[str], target: str = "y",
                        alpha: float = spec.RIDGE_ALPHA, group: str = H) -> dict:
-    """Exact L2-penalised least squares per group, intercept unpenalised.
-
-    One aggregate returns counts, means, population (co)variances per group;
-    the normal equations on standardised inputs are then solved on the
-    driver: (Z'Z + alpha I) b = Z'(y - mean y), intercept = mean y.
-    """
-    feats = list(features)
-    aggs = [F.count(F.lit(1)).alias("n"), F.avg(target).alias("my")]
-    for i, a in enumerate(feats):
-        aggs += [F.avg(a).alias(f"m{i}"), F.var_pop(a).alias(f"v{i}"), F.covar_pop(a, target).alias(f"cy{i}")]
-        for k in range(i + 1, len(feats)):
-            aggs.append(F.covar_pop(a, feats[k]).alias(f"c{i}_{k}"))
-    models = {}
-    for r in train.groupBy(group).agg(*aggs).collect():
-        p = len(feats)
-        n = r["n"]
-        mean = np.array([r[f"m{i}"] for i in range(p)], dtype=float)
-        var = np.array([r[f"v{i}"] for i in range(p)], dtype=float)
-        sd = np.sqrt(np.maximum(var, 0.0))
-        scale = np.where(sd > 0, sd, 1.0)
-        cov = np.zeros((p, p))
-        for i in range(p):
-            cov[i, i] = var[i]
-            for k in range(i + 1, p):
-                cov[i, k] = cov[k, i] = r[f"c{i}_{k}"]
-        cy = np.array([r[f"cy{i}"] for i in range(p)], dtype=float)
-        ztz = n * cov / np.outer(scale, scale)
-        zty = n * cy / scale
-        coef = np.linalg.solve(ztz + alpha * np.eye(p), zty)
-        models[r[group]] = LinearModel(tuple(feats), tuple(mean), tuple(scale), tuple(coef), float(r["my"]), int(n))
-    return models
+    """Exact ridge model per group; only the groups' moments reach the driver."""
+    return {key: m.ridge(features, alpha) for (key,), m in moments_by_group(train, features, [group], target).items()}
 
 
 def predict_by_group(rows: DataFrame, models: Mapping[int, LinearModel], group: str = H,

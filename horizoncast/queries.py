@@ -21,7 +21,7 @@ from horizoncast.operators import store
 from horizoncast.operators.gapfill import gap_fill as fill_gaps
 from horizoncast.operators.features import feature_table, shared_inputs, weather_ahead_inputs
 from horizoncast.plans import (
-    explain, forecasting, history, jobs, learners, profile, quality, registry, stored_models, training,
+    backtest, explain, forecasting, history, jobs, learners, profile, quality, quantiles, registry, stored_models, training,
 )
 from horizoncast.plans.series import (
     aq_grid, aq_series, joined, stored_aq_series, stored_weather_series, weather_grid, weather_series,
@@ -313,13 +313,22 @@ def station_health_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.station_health(stations, aq_series(spark, root), polls)
 
 
+def sensor_cross_check(spark: SparkSession, root: str) -> DataFrame:
+    """Each station's feed against the stitched series, exposing stale feeds and foreign answers."""
+    return quality.sensor_cross_check(read_table(spark, root, "stations"), read_table(spark, root, "station_feed"), aq_series(spark, root))
+
+
 # ------------------------------------------------------------------ models
 
+def _compact_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Six features and the target (null where unknown) per station hour and horizon."""
+    s = stored_aq_series(spark, root)
+    return training.compact_rows(aq_weather_join_frame(s, stored_weather_series(spark, root)), s)
+
+
 def _model_rows(spark: SparkSession, root: str, job: str) -> DataFrame:
     """Compact design rows (six features, target) labelled by the time split; stored once."""
-    s = stored_aq_series(spark, root)
-    rows = training.compact_rows(aq_weather_join_frame(s, stored_weather_series(spark, root)), s)
-    return materialize(spark, training.split_compact(rows), job, "model_rows")
+    return materialize(spark, training.split_compact(_compact_rows(spark, root)), job, "model_rows")
 
 
 def aq_weather_join_frame(s: DataFrame, w: DataFrame) -> DataFrame:
@@ -418,6 +427,29 @@ def permutation_importance(spark: SparkSession, root: str) -> DataFrame:
     return forecasting.permutation_importance(rows.where(F.col("split") == "test"), models)
 
 
+def rolling_origin_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy per horizon and month of a forecaster refitted at the start of every month."""
+    rows = materialize(spark, _compact_rows(spark, root).where("y IS NOT NULL"), "rolling_origin_backtest", "rows")
+    return backtest.rolling_scores(rows, backtest.monthly_models(rows))
+
+
+def forecast_weather_penalty(spark: SparkSession, root: str) -> DataFrame:
+    """What the forecaster loses when it gets the weather forecast of the time instead of the weather that came."""
+    rows, models = _ridge(spark, root, "forecast_weather_penalty")
+    weather = payloads.flatten_weather(read_table(spark, root, "weather_payloads").where("source = 'forecast'"), dedupe=False)
+    return backtest.weather_penalty(rows.where("split = 'test'"), weather, models)
+
+
+def forecast_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Losses and coverage of the 10%, 50% and 90% forecasts; each station's newest range is written."""
+    all_rows = materialize(spark, _compact_rows(spark, root), "forecast_intervals", "all_rows")
+    rows = materialize(spark, training.split_compact(all_rows), "forecast_intervals", "model_rows")
+    train = rows.where(training.is_train())
+    fitted = quantiles.fit_quantiles(train, training.fit_ridge_by_group(train, spec.COMPACT_FEATURES))
+    quantiles.newest_ranges(all_rows, fitted).write.parquet(f"{run_dir(spark, 'forecast_intervals')}/ranges")
+    return quantiles.interval_scores(rows, fitted)
+
+
 def model_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     return registry.leaderboard(read_table(spark, root, "model_runs"))
 
