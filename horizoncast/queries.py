@@ -376,14 +376,34 @@ def batch_scoring(spark: SparkSession, root: str) -> DataFrame:
     return forecasting.batch_scores(all_rows, models)
 
 
+def _stored(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The training log and the tables of stored trees and linear terms."""
+    return tuple(read_table(spark, root, name) for name in ("model_runs", "model_trees", "model_terms"))
+
+
+def _model_inputs(spark: SparkSession, root: str, models: list, job: str) -> DataFrame:
+    """Keys, AQI and all inputs of ``models`` for every observed hour, without filled gaps; stored once."""
+    features = feature_table(joined(spark, root), with_targets=False, fill=False).where("aqi IS NOT NULL")
+    inputs = [c for c in stored_models.needed_inputs(models) if c in features.columns and c != "aqi"]
+    return materialize(spark, features.select(*spec.KEYS, "aqi", *inputs), job, "inputs")
+
+
 def stored_model_scoring(spark: SparkSession, root: str) -> DataFrame:
     """Forecasts for every station hour by each horizon's registered model as stored, or its stored stand-in."""
-    runs, trees, terms = (read_table(spark, root, name) for name in ("model_runs", "model_trees", "model_terms"))
+    runs, trees, terms = _stored(spark, root)
     models = stored_models.serving_models(runs, trees, terms).orderBy("horizon_h").collect()
-    features = feature_table(joined(spark, root), with_targets=False, fill=False)
-    inputs = [c for c in stored_models.needed_inputs(models) if c in features.columns and c != "aqi"]
-    features = materialize(spark, features.where("aqi IS NOT NULL").select(*spec.KEYS, "aqi", *inputs), "stored_model_scoring", "inputs")
-    return stored_models.score_stored(spark, features, models, trees, terms)
+    return stored_models.score_stored(spark, _model_inputs(spark, root, models, "stored_model_scoring"), models, trees, terms)
+
+
+def driver_shift(spark: SparkSession, root: str) -> DataFrame:
+    """Which inputs gained or lost weight from one registered version to the next, from saved importances."""
+    runs, trees, terms = _stored(spark, root)
+    versions = materialize(spark, stored_models.registered_models(runs, trees, terms), "driver_shift", "versions")
+    models = versions.where("stored").orderBy("horizon_h", "version").collect()
+    path = f"{run_dir(spark, 'driver_shift')}/importances"
+    found = stored_models.importances(spark, _model_inputs(spark, root, models, "driver_shift"), models, trees, terms)
+    stored_models.save_importances(materialize(spark, found, "driver_shift", "found"), versions, path)
+    return stored_models.importance_shift(stored_models.read_importances(spark, path))
 
 
 def _published(spark: SparkSession, root: str, job: str) -> DataFrame:
@@ -698,38 +718,18 @@ def ablation_study(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_features(spark: SparkSession, root: str, n: int = 15) -> DataFrame:
-    """Top features of each horizon's registered model, refitted as a ridge on its feature list.
+    """The ``n`` inputs that drive each horizon's registered model most, explained as it is stored.
 
-    The catalog gives the registered model's ordered inputs; importance is
-    the mean absolute linear contribution b_j (x_j - train mean) on test rows.
+    Where the registered model isn't stored, its stand-in is explained and ``degraded_from`` names it.
     """
-    catalog = registry.catalog_latest(read_table(spark, root, "model_runs")).collect()
-    table = _feature_rows(spark, root, "top_features")
-    parts = []
-    for row in catalog:
-        h = int(row["horizon_h"])
-        feats = [f for f in (row["feature_names"] or []) if f in table.columns]
-        if not feats:
-            continue
-        rows = materialize(spark, _horizon_rows(table, h, feats), "top_features", f"h{h}")
-        train = rows.where(training.is_train())
-        if not _has_rows(train):
-            continue
-        model = learners.fit_ridge(train, feats)
-        means = train.agg(*[F.avg(f).alias(f) for f in feats]).first()
-        coef = model.coefficients.toArray()
-        arr = F.array(*[F.struct(F.lit(f).alias("feature"),
-                                 (F.lit(float(b)) * (F.col(f) - F.lit(float(means[f])))).alias("a"))
-                        for f, b in zip(feats, coef)])
-        long = rows.where(F.col("split") == "test").select("horizon_h", F.inline(arr))
-        imp = long.groupBy("horizon_h", "feature").agg(F.avg(F.abs("a")).alias("importance"))
-        parts.append(imp.select("*", F.lit(row["model_name"]).alias("registered_model"),
-                                F.lit(row["version"]).cast("int").alias("version")))
-    res = _union(parts, spark, "horizon_h int, feature string, importance double, registered_model string, version int")
+    runs, trees, terms = _stored(spark, root)
+    serving = materialize(spark, stored_models.serving_models(runs, trees, terms), "top_features", "models")
+    models = serving.collect()
+    found = stored_models.importances(spark, _model_inputs(spark, root, models, "top_features"), models, trees, terms)
     rank = F.row_number().over(Window.partitionBy("horizon_h").orderBy(F.col("importance").desc(), F.col("feature")))
     kind = F.when(F.col("feature").startswith("fc"), F.lit("forecast")).otherwise(F.lit("history"))
-    return res.select("horizon_h", rank.cast("int").alias("rank"), "feature", "importance", kind.alias("kind"),
-                      "registered_model", "version").where(F.col("rank") <= n)
+    ranked = found.withColumn("rank", rank.cast("int")).where(F.col("rank") <= n).join(serving, ["horizon_h", "version"])
+    return ranked.select("horizon_h", "rank", "feature", "importance", kind.alias("kind"), "model_name", "version", "degraded_from")
 
 
 def model_contest(spark: SparkSession, root: str, quick: bool = True) -> DataFrame:
