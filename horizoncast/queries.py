@@ -531,10 +531,9 @@ def hourly_refresh(spark: SparkSession, root: str, past_days: int = 14) -> DataF
     old_w = st.weather_stitch(w_raw.where(F.col("fetched_at") < cut))
     path, staging = f"{out}/features", f"{out}/staging"
     jobs.backfill(spark, old_s, old_w, path, staging, keep_unobserved=False)
-    changes = [jobs.earliest_change(raw.where(F.col("fetched_at") >= cut)) for raw in (aq_raw, w_raw)]
-    jobs.refresh(spark, s, st.weather_stitch(w_raw), path, staging, as_of, past_days,
-                 min((c for c in changes if c), default=None))
-    return spark.read.parquet(path)
+    late = [jobs.changed_stations(raw.where(F.col("fetched_at") >= cut)) for raw in (aq_raw, w_raw)]
+    jobs.refresh(spark, s, st.weather_stitch(w_raw), path, staging, as_of, past_days, late[0].unionByName(late[1]))
+    return jobs.read_features(spark, path)
 
 
 # ------------------------------------------------------------------ streams
