@@ -77,7 +77,7 @@ def target_day_windows(wg: DataFrame, horizons: Sequence[int] = spec.HORIZONS) -
             out += fx.target_day_columns(w, h, f"fc{h}_")
         return out
 
-    wide = fx.windowed(wg, 0, max(horizons), build)
+    wide = fx.windowed(wg, 0, max(horizons), build, prepare=fx.day_columns)
     return fx.long_by_horizon(wide, horizons, names)
 
 

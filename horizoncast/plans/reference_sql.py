@@ -518,6 +518,27 @@ STATION_FEED_PARSE = _with(_FEED) + """ SELECT station_id, observed_at, reading_
 FROM parsed WHERE observed_at IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY station_id, observed_at ORDER BY fetched_at, reading_id) = 1"""
 
+SENSOR_CROSS_CHECK = _with(_FLAT, _FEED) + """, readings AS (
+  SELECT * FROM parsed WHERE observed_at IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY station_id, observed_at ORDER BY fetched_at, reading_id) = 1
+), marked AS (
+  SELECT r.*, coalesce(lower(r.station_name) <> lower(trim(s.station_name)), false) AS is_foreign
+  FROM readings r JOIN stations s USING (station_id)
+), counts AS (SELECT station_id, count(*) n_readings, count(*) FILTER (is_foreign) n_foreign FROM marked GROUP BY 1),
+pairs AS (
+  SELECT m.station_id, m.aqi AS x, S.aqi AS y FROM marked m JOIN S ON S.station_id = m.station_id AND S.observed_at = date_trunc('hour', m.observed_at)
+  WHERE NOT is_foreign AND m.aqi IS NOT NULL AND S.aqi IS NOT NULL
+), compared AS (
+  SELECT station_id, count(*) n_pairs, avg(x - y) bias, avg(abs(x - y)) mae,
+    CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS correlation FROM pairs GROUP BY 1
+), ages AS (
+  SELECT station_id, date_diff('microsecond', max(CASE WHEN polls.data.time.iso IS NOT NULL THEN parsed.observed_at END), max(fetched_at)) / 3.6e9 AS age_h
+  FROM polls JOIN parsed USING (station_id, reading_id, fetched_at) GROUP BY 1
+)
+SELECT station_id, coalesce(n_readings, 0) AS n_readings, coalesce(n_foreign, 0) AS n_foreign, coalesce(n_pairs, 0) AS n_pairs,
+  bias, mae, correlation, age_h
+FROM stations LEFT JOIN counts USING (station_id) LEFT JOIN compared USING (station_id) LEFT JOIN ages USING (station_id)"""
+
 LIVE_CONDITIONS_STREAM = _with(_FEED) + f""" SELECT station_id, observed_at, reading_id, aqi, {band('aqi')} AS category
 FROM parsed WHERE observed_at IS NOT NULL AND aqi IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY observed_at DESC, fetched_at DESC, reading_id DESC) = 1"""
@@ -573,6 +594,7 @@ REFERENCE_SQL: dict[str, str] = {
     "station_health_report": STATION_HEALTH_REPORT,
     "aqi_histogram": AQI_HISTOGRAM,
     "station_feed_parse": STATION_FEED_PARSE,
+    "sensor_cross_check": SENSOR_CROSS_CHECK,
     "live_conditions_stream": LIVE_CONDITIONS_STREAM,
     "aq_payload_flatten": AQ_PAYLOAD_FLATTEN,
     "weather_payload_flatten": WEATHER_PAYLOAD_FLATTEN,
