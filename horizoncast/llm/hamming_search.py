@@ -77,7 +77,8 @@ def nearest_codes(spark: SparkSession, rows: DataFrame, queries: DataFrame, k: i
         probes = probes.select("query", "bound", "segment", "own", F.explode(_masks(width, radius)).alias("mask")) \
             .select("query", "bound", "segment", F.col("own").bitwiseXOR(F.col("mask")).alias("value"))
         distance = F.bit_count(F.col("query").bitwiseXOR(F.col("code")))
-        hits = probes.join(index, ["segment", "value"]).filter(distance <= F.col("bound")).select("query", "id", distance.alias("distance"))
+        # The probes grow with every radius, far beyond the small table they come from: too many to broadcast.
+        hits = probes.hint("merge").join(index, ["segment", "value"]).filter(distance <= F.col("bound")).select("query", "id", distance.alias("distance"))
         hits = (hits if found is None else hits.unionByName(found)).distinct()
         found = work.store(hits.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= enough).drop("rank"), f"found-{radius}")
         bounds = found.groupBy("query").agg(F.when(F.count("*") >= enough, F.max("distance")).alias("kth"))
