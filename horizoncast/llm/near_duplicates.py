@@ -8,9 +8,11 @@
 3. Bands of compressed registers give candidate buckets. In each bucket all
    texts are compared with its first: estimated by the registers, corrected for
    equal bits by chance, then exactly on the sets. The links form components.
-4. Buckets that still hold several components are joined with themselves, and
-   only pairs of different components that the registers find similar enough
-   are confirmed. So large groups of copies are not compared pair by pair.
+4. Buckets that still hold several components draw a few more texts to compare
+   all others with, twice. Work grows with a bucket's size, not its square, and
+   joins nearly all of a large group.
+5. What is then still apart is compared pair by pair within its buckets, but only across
+   components and where the registers find two texts similar enough.
 
 Two losses are possible, both rare and both falling fast above the threshold.
 With 28 bands of 5 registers a pair at similarity 0.8 shares no bucket with
@@ -40,8 +42,13 @@ REGISTERS = 512
 MANTISSA_BITS = 10
 BANDS = 28
 BAND_REGISTERS = 5
-SIGNATURE_WORDS = REGISTERS // 64
+#: Bits of each register that the estimate compares.
+SIGNATURE_BITS = 4
+SIGNATURE_WORDS = REGISTERS * SIGNATURE_BITS // 64
 BEST_FIRSTS = 3
+#: Texts that a mixed bucket draws in each turn, and turns.
+DRAWS = 4
+TURNS = 2
 #: Standard deviations by which a pair's estimate may fall short of the threshold.
 SLACK = 5
 
@@ -95,8 +102,8 @@ def _sketch(docs: DataFrame, width: int) -> DataFrame:
                 keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), bands.shape[:2])
                 for i in range(BAND_REGISTERS):
                     keys = mix(keys + np.uint64(1)) + bands[:, :, i]
-                bits = (mix(matrix + np.arange(REGISTERS, dtype=np.uint64) * np.uint64(1 << 20)) & np.uint64(1)).astype(np.uint8)
-                signature = np.packbits(bits, axis=1).view("<i8")
+                bits = (mix(matrix + np.arange(REGISTERS, dtype=np.uint64) * np.uint64(1 << 20)) & np.uint64(15)).astype(np.uint8)
+                signature = (bits[:, ::2] | bits[:, 1::2] << 4).view("<i8")
                 digest = [(int(mix(s).sum(dtype=np.uint64)), int(np.bitwise_xor.reduce(mix(s + np.uint64(1))))) if len(s) else (0, 0)
                           for s in sets]
                 halves = np.array(digest, dtype=np.uint64).reshape(-1, 2).view(np.int64)
@@ -115,21 +122,25 @@ def _sketch(docs: DataFrame, width: int) -> DataFrame:
                             "bands array<long>, signature array<long>")
 
 
-def differing_bits(a: str, b: str) -> Column:
-    return reduce(add, [F.bit_count(F.get(f"{a}.signature", F.lit(i)).bitwiseXOR(F.get(f"{b}.signature", F.lit(i))))
-                        for i in range(SIGNATURE_WORDS)])
+def differing_registers(a: str, b: str) -> Column:
+    """Number of registers whose compared bits differ."""
+    def count(i: int) -> Column:
+        bits = F.get(f"{a}.signature", F.lit(i)).bitwiseXOR(F.get(f"{b}.signature", F.lit(i)))
+        pairs = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
+        return F.bit_count(pairs.bitwiseOR(F.shiftrightunsigned(pairs, 2)).bitwiseAND(0x1111111111111111))
+    return reduce(add, [count(i) for i in range(SIGNATURE_WORDS)])
 
 
 def may_link(a: str, b: str, percent: int) -> Column:
     """Whether set sizes and registers allow the similarity.
 
-    A differing register has equal bits by chance half of the time, so half of
-    the dissimilarity shows as differing bits.
+    A differing register has equal bits by chance once in 2 ** SIGNATURE_BITS, so that
+    much less than the dissimilarity shows.
     """
-    share = (1 - percent / 100) / 2
+    share = (1 - percent / 100) * (1 - 0.5**SIGNATURE_BITS)
     most = REGISTERS * share + SLACK * (REGISTERS * share * (1 - share)) ** 0.5
     sizes = F.least(f"{a}.n_shingles", f"{b}.n_shingles") * 100 >= F.greatest(f"{a}.n_shingles", f"{b}.n_shingles") * percent
-    return sizes & (differing_bits(a, b) <= most)
+    return sizes & (differing_registers(a, b) <= most)
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
@@ -198,16 +209,28 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, percen
     sets = work.store(_full_sets(docs, wanted, width), "sets")
 
     sketch = leaders.select("node", "n_shingles", "signature")
-    firsts = buckets.filter("node <> head").select("node", "head").distinct().alias("p") \
-        .join(sketch.alias("x"), F.col("p.node") == F.col("x.node")).join(sketch.alias("y"), F.col("p.head") == F.col("y.node")) \
-        .filter(may_link("x", "y", percent)).select(F.col("p.node").alias("a"), F.struct(differing_bits("x", "y").alias("bits"), F.col("p.head").alias("b")).alias("to"))
-    best = firsts.groupBy("a").agg(F.slice(F.sort_array(F.collect_set("to")), 1, BEST_FIRSTS).alias("to"))
-    links = _confirmed(best.select("a", F.explode("to.b").alias("b")), sets, percent)
-    labels = components(work, links, "first")
-
-    labelled = buckets.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    mixed = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low <> high")
-    rows = work.store(labelled.join(mixed.select("key"), "key").join(leaders.select("node", "n_shingles", "bands", "signature"), "node")
+
+    def best_links(pairs: DataFrame) -> DataFrame:
+        """Confirmed links of each node with the most similar of the heads it is paired with."""
+        near = pairs.distinct().alias("p").join(sketch.alias("x"), F.col("p.node") == F.col("x.node")) \
+            .join(sketch.alias("y"), F.col("p.head") == F.col("y.node")).filter(may_link("x", "y", percent)) \
+            .select(F.col("p.node").alias("a"), F.struct(differing_registers("x", "y").alias("differing"), F.col("p.head").alias("b")).alias("to"))
+        best = near.groupBy("a").agg(F.slice(F.sort_array(F.collect_set("to")), 1, BEST_FIRSTS).alias("to"))
+        return _confirmed(best.select("a", F.explode("to.b").alias("b")), sets, percent)
+
+    links = work.store(best_links(buckets.filter("node <> head").select("node", "head")), "links-0")
+    for turn in range(TURNS + 1):
+        labels = components(work, links, f"turn-{turn}")
+        labelled = work.store(buckets.join(labels, "node", "left").select("key", "node", F.coalesce("label", "node").alias("label")), f"labelled-{turn}")
+        drawn = [F.min_by(F.struct("node", "label"), F.xxhash64("node", F.lit(DRAWS * turn + i))) for i in range(DRAWS)]
+        mixed = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.array(*drawn).alias("drawn")).filter("low <> high")
+        if turn < TURNS:
+            heads = mixed.select("key", F.explode(F.array_distinct("drawn")).alias("drawn"))
+            others = labelled.join(heads, "key").filter("label <> drawn.label").select("node", F.col("drawn.node").alias("head"))
+            links = links.unionByName(work.store(best_links(others), f"links-{turn + 1}"))
+
+    rows = work.store(labelled.join(mixed.select("key"), "key").join(keys.select("key", "node", "band"), ["key", "node"])
+                      .join(leaders.select("node", "n_shingles", "bands", "signature"), "node")
                       .select("key", "band", "node", "label", "n_shingles", "bands", "signature"), "mixed")
     earlier = F.arrays_overlap(F.expr("slice(x.bands, 1, x.band)"), F.expr("slice(y.bands, 1, x.band)"))
     across = rows.alias("x").join(rows.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.label") < F.col("y.label"))
