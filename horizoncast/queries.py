@@ -2,8 +2,8 @@
 
 Each function takes a session and the folder holding the tables
 (``aq_payloads.parquet``, ``weather_payloads.parquet``, ``station_feed.parquet``,
-``ground_csv.parquet``, ``stations.parquet``, ``model_runs.parquet``) and
-returns a DataFrame. Jobs that must leave tables behind (rejects, stores,
+``ground_csv.parquet``, ``stations.parquet``, ``model_runs.parquet``,
+``model_trees.parquet``, ``model_terms.parquet``) and returns a DataFrame. Jobs that must leave tables behind (rejects, stores,
 forecasts) write them below the session's ``spark.checkpoint.dir`` and
 return what they wrote, read back.
 """
