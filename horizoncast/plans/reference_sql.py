@@ -539,6 +539,31 @@ SELECT station_id, coalesce(n_readings, 0) AS n_readings, coalesce(n_foreign, 0)
   bias, mae, correlation, age_h
 FROM stations LEFT JOIN counts USING (station_id) LEFT JOIN compared USING (station_id) LEFT JOIN ages USING (station_id)"""
 
+CITY_POINT_ERROR = _with(_FLAT) + """, k AS (
+  SELECT station_id, lower(trim(city)) AS city, observed_at, aqi FROM S JOIN stations USING (station_id) WHERE aqi IS NOT NULL
+), pairs AS (
+  SELECT a.station_id, a.observed_at, any_value(a.aqi) AS x, avg(b.aqi) AS y, max(b.aqi) AS worst
+  FROM k a JOIN k b ON a.city = b.city AND a.observed_at = b.observed_at AND a.station_id <> b.station_id GROUP BY 1, 2
+)
+SELECT station_id, count(x) AS n_hours, avg(x - y) AS bias, sqrt(avg((x - y) ** 2)) AS rmse,
+  CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS correlation,
+  100.0 * count(*) FILTER (worst >= 151 AND x < 151) / nullif(count(*) FILTER (worst >= 151), 0) AS missed_pct
+FROM stations LEFT JOIN pairs USING (station_id) GROUP BY 1"""
+
+ARCHIVE_REPAIR_PLAN = _with(_FLAT, _WEATHER) + """, hours AS (
+  SELECT station_id, series, unnest(generate_series(date_trunc('hour', active_from), newest - INTERVAL 336 HOUR, INTERVAL 1 HOUR)) AS observed_at,
+    active_from, active_to
+  FROM stations, (SELECT max(observed_at) AS newest FROM S), (VALUES ('air_quality'), ('weather')) v(series)
+), missing AS (
+  SELECT station_id, series, observed_at::DATE AS day, count(*) AS n FROM hours h
+  WHERE observed_at >= active_from AND (active_to IS NULL OR observed_at < active_to)
+    AND NOT EXISTS (FROM S WHERE h.series = 'air_quality' AND S.station_id = h.station_id AND S.observed_at = h.observed_at)
+    AND NOT EXISTS (FROM W WHERE h.series = 'weather' AND W.station_id = h.station_id AND W.observed_at = h.observed_at)
+  GROUP BY 1, 2, 3
+), runs AS (SELECT *, day - row_number() OVER (PARTITION BY station_id, series ORDER BY day)::INT AS run FROM missing)
+SELECT station_id, series, min(day) AS request_start, max(day) AS request_end, sum(n)::BIGINT AS missing_hours
+FROM runs GROUP BY station_id, series, run"""
+
 LIVE_CONDITIONS_STREAM = _with(_FEED) + f""" SELECT station_id, observed_at, reading_id, aqi, {band('aqi')} AS category
 FROM parsed WHERE observed_at IS NOT NULL AND aqi IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY observed_at DESC, fetched_at DESC, reading_id DESC) = 1"""
@@ -595,6 +620,8 @@ REFERENCE_SQL: dict[str, str] = {
     "aqi_histogram": AQI_HISTOGRAM,
     "station_feed_parse": STATION_FEED_PARSE,
     "sensor_cross_check": SENSOR_CROSS_CHECK,
+    "city_point_error": CITY_POINT_ERROR,
+    "archive_repair_plan": ARCHIVE_REPAIR_PLAN,
     "live_conditions_stream": LIVE_CONDITIONS_STREAM,
     "aq_payload_flatten": AQ_PAYLOAD_FLATTEN,
     "weather_payload_flatten": WEATHER_PAYLOAD_FLATTEN,

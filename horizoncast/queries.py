@@ -21,7 +21,7 @@ from horizoncast.operators import store
 from horizoncast.operators.gapfill import gap_fill as fill_gaps
 from horizoncast.operators.features import feature_table, shared_inputs, weather_ahead_inputs
 from horizoncast.plans import (
-    backtest, explain, forecasting, history, jobs, learners, profile, quality, quantiles, registry, stored_models, training,
+    backtest, explain, forecasting, hindsight, history, jobs, learners, network, profile, quality, quantiles, registry, stored_models, training,
 )
 from horizoncast.plans.series import (
     aq_grid, aq_series, joined, stored_aq_series, stored_weather_series, weather_grid, weather_series,
@@ -318,6 +318,20 @@ def sensor_cross_check(spark: SparkSession, root: str) -> DataFrame:
     return quality.sensor_cross_check(read_table(spark, root, "stations"), read_table(spark, root, "station_feed"), aq_series(spark, root))
 
 
+def city_point_error(spark: SparkSession, root: str) -> DataFrame:
+    """How badly each station speaks for the rest of its city."""
+    return network.city_point_error(read_table(spark, root, "stations"), aq_series(spark, root))
+
+
+def archive_repair_plan(spark: SparkSession, root: str, past_days: int = 14) -> DataFrame:
+    """Date ranges to request again from the archives: hours that never arrived and that no refresh reloads."""
+    aq = network.delivered_hours(st.observed_aq_rows(read_table(spark, root, "aq_payloads")), "air_quality")
+    weather = network.delivered_hours(payloads.flatten_weather(read_table(spark, root, "weather_payloads"), dedupe=False), "weather")
+    delivered = materialize(spark, aq.unionByName(weather), "archive_repair_plan", "delivered")
+    newest = delivered.where("series = 'air_quality'").agg(F.max("newest")).first()[0]
+    return network.repair_requests(read_table(spark, root, "stations"), delivered, newest, 24 * past_days)
+
+
 # ------------------------------------------------------------------ models
 
 def _compact_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -460,6 +474,30 @@ def forecast_weather_penalty(spark: SparkSession, root: str) -> DataFrame:
     return backtest.weather_penalty(rows.where("split = 'test'"), weather, models)
 
 
+def _test_forecasts(spark: SparkSession, root: str, job: str) -> DataFrame:
+    """The ridge forecaster's test rows with its forecasts."""
+    rows, models = _ridge(spark, root, job)
+    return training.predict_by_group(rows.where("split = 'test'"), models)
+
+
+def episode_warning(spark: SparkSession, root: str) -> DataFrame:
+    """Every pollution episode, and how early the forecasts warned of it."""
+    return hindsight.episode_warnings(hindsight.pollution_episodes(aq_series(spark, root)), _test_forecasts(spark, root, "episode_warning"))
+
+
+def provider_forecast_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """Our forecasts against those that the data provider sends along."""
+    live = payloads.flatten_aq(read_table(spark, root, "aq_payloads").where("source = 'live'"), dedupe=False)
+    return hindsight.provider_benchmark(_test_forecasts(spark, root, "provider_forecast_benchmark"), live)
+
+
+def registry_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each registered model kept its accuracy while it was in service."""
+    runs, trees, terms = _stored(spark, root)
+    models = stored_models.serving_models(runs, trees, terms, every_version=True).orderBy("horizon_h", "version").collect()
+    return hindsight.registry_replay(spark, _model_inputs(spark, root, models, "registry_replay"), models, trees, terms)
+
+
 def forecast_intervals(spark: SparkSession, root: str) -> DataFrame:
     """Losses and coverage of the 10%, 50% and 90% forecasts; each station's newest range is written."""
     all_rows = materialize(spark, _compact_rows(spark, root), "forecast_intervals", "all_rows")

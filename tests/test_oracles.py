@@ -20,7 +20,8 @@ def test_matches_reference_sql(spark, data_dir, name):
     assert compare(got, want) == []
 
 
-@pytest.mark.parametrize("name", ["aq_stitch", "gap_fill", "csv_seed_load", "model_leaderboard", "category_share", "sensor_cross_check"])
+@pytest.mark.parametrize("name", ["aq_stitch", "gap_fill", "csv_seed_load", "model_leaderboard", "category_share", "sensor_cross_check",
+                                  "city_point_error", "archive_repair_plan"])
 def test_matches_reference_sql_on_odd_rows(spark, data_dir, name):
     root = f"{data_dir}/odd"
     got = getattr(Q, name)(spark, root).toPandas()
