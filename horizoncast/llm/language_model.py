@@ -3,13 +3,15 @@
 Counts of words and word pairs over all training documents are quantised on a
 logarithmic scale. The filter holds one entry for each level up to an n-gram's
 own, so its count is read back by probing level after level until one is
-missing. Workers get the filter by broadcast and smooth each pair's count with
-its word's probability.
+missing. Each pair's count is smoothed with its word's probability.
 
 The filter is built in shards of the n-gram space and holds every n-gram, so it
-grows with the corpus. Its shards are broadcast in blocks of ``FILTER_BYTES``.
-If there are several, a worker reads one after the other for each slice of
-text, so it never holds more than one.
+grows with the corpus. Every executor gets it once, as a file that its workers
+map into memory and share.
+
+The probabilities of all words after a given one add up to at most 1: pair
+counts are rounded down, those of the word before up, and the pairs that a
+filter of this size finds by mistake count in the denominator.
 
 The exact unigram baseline reads the most frequent words from a bounded
 broadcast table and joins only the others, summed by document, with their
@@ -22,26 +24,30 @@ no counts; an empty table gives no rows. Only ``doc_id`` and ``text`` are read.
 
 from __future__ import annotations
 
+import functools
 import math
-from collections.abc import Iterable, Iterator
+import os
+import tempfile
+import uuid
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark import SparkFiles
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from horizoncast.llm.words import mix, row_slices, word_hashes
 from horizoncast.session import Workspace, ship_package
 
-FILTER_BYTES = 128 << 20
-SHARD_TEXT_BYTES = 24 << 20
-BITS_PER_ENTRY = 10
+SHARD_TEXT_BYTES = 8 << 20
+BITS_PER_ENTRY = 24
 HEAD_WORDS = 1 << 20
-SLICE_BYTES = 16 << 20
+COUNTED_BYTES = 8 << 20
+SCORED_BYTES = 2 << 20
 LEVEL_BASE = 1.5
+BLOCK_WORDS = 8
 SMOOTHING = 100.0
 
 END = np.uint64(0x656E64)
@@ -67,21 +73,20 @@ def levels(counts: np.ndarray) -> np.ndarray:
     return 1 + np.floor(np.log(np.maximum(counts, 1)) / math.log(LEVEL_BASE) + 1e-9).astype(np.int64)
 
 
-def level_counts(level: np.ndarray) -> np.ndarray:
-    """Middle of the counts that share a level; no count for level 0."""
-    low = np.ceil(LEVEL_BASE ** (level - 1) - 1e-6)
-    high = np.maximum(low, np.ceil(LEVEL_BASE**level - 1e-6) - 1)
-    return np.where(level > 0, (low + high) / 2, 0.0)
+def level_counts(level: np.ndarray, highest: bool = False) -> np.ndarray:
+    """Lowest (or highest) of the counts that share a level; no count for level 0."""
+    count = np.ceil(LEVEL_BASE**level - 1e-6) - 1 if highest else np.ceil(LEVEL_BASE ** (level - 1) - 1e-6)
+    return np.where(level > 0, count, 0.0)
+
 
+def _entry(keys: np.ndarray, level: int, blocks: int | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(block of the shard, hash that picks one bit in each of its words) that stand for a key at a level."""
+    h = mix(keys + np.uint64(level * 0x9E3779B97F4A7C15 % (1 << 64)))
+    return (((h >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)).astype(np.int64), mix(h)
 
-def _entry(keys: np.ndarray, level: int | np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(word of the shard, bits within it) that stand for a key at a level."""
-    h = mix(keys + np.asarray(level, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    word = ((h >> np.uint64(32)) * sizes.astype(np.uint64)) >> np.uint64(32)
-    bits = np.zeros_like(h)
-    for shift in (0, 6, 12, 18):
-        bits |= np.uint64(1) << ((h >> np.uint64(shift)) & np.uint64(63))
-    return word.astype(np.int64), bits
+
+def _bit(picks: np.ndarray, word: int) -> np.ndarray:
+    return (picks >> np.uint64(6 * word)) & np.uint64(63)
 
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -89,84 +94,67 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
 
 
 def build_shard(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Filter words of one shard."""
+    """Filter words of one shard, in blocks of BLOCK_WORDS."""
     level = levels(counts)
-    words = np.zeros(max(1, int(level.sum()) * BITS_PER_ENTRY // 64 + 1), dtype=np.uint64)
+    blocks = 1 + int(level.sum()) * BITS_PER_ENTRY // (64 * BLOCK_WORDS)
+    bits = np.zeros(blocks * BLOCK_WORDS * 64, dtype=np.uint8)
     for at in range(1, int(level.max(initial=0)) + 1):
-        here = keys[level >= at]
-        word, bits = _entry(here, at, np.full(len(here), len(words)))
-        np.bitwise_or.at(words, word, bits)
-    return words
+        block, picks = _entry(keys[level >= at], at, blocks)
+        for word in range(BLOCK_WORDS):
+            bits[(block * BLOCK_WORDS + word) * 64 + _bit(picks, word).astype(np.int64)] = 1
+    return np.packbits(bits, bitorder="little").view("<u8")
+
+
+def false_hits(words: np.ndarray) -> float:
+    """Chance that a key which the shard lacks is found in it."""
+    return float((np.bitwise_count(words.reshape(-1, BLOCK_WORDS)) / 64).prod(axis=1).mean())
 
 
 @dataclass
 class FrequencyFilter:
-    """Shards of a log-frequency Bloom filter, end to end; those held elsewhere are empty."""
+    """Shards of a log-frequency Bloom filter; shard i lies at ``words[starts[i]:starts[i + 1]]``."""
 
     words: np.ndarray
     starts: np.ndarray
 
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        """Quantised count of each key, never below the quantised true count; 0 if its shard is empty."""
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """Level of each key's count, never below the true one; 0 for keys not found."""
         found = np.zeros(len(keys), dtype=np.int64)
         shard = shard_of(keys, len(self.starts) - 1)
-        start, size = self.starts[shard], np.diff(self.starts)[shard]
-        alive, level = np.flatnonzero(size), 1
+        start, blocks = self.starts[shard], np.diff(self.starts)[shard] // BLOCK_WORDS
+        alive, level = np.flatnonzero(blocks), 1
         while len(alive):
-            word, bits = _entry(keys[alive], level, size[alive])
-            alive = alive[(self.words[start[alive] + word] & bits) == bits]
+            block, picks = _entry(keys[alive], level, blocks[alive])
+            at = start[alive] + block * BLOCK_WORDS
+            for word in range(BLOCK_WORDS):
+                held = (self.words[at + word] >> _bit(picks, word)) & np.uint64(1) == 1
+                alive, at, picks = alive[held], at[held], picks[held]
             found[alive] = level
             level += 1
-        return level_counts(found)
-
-
-def filter_blocks(rows: Iterable[Row], shards: int) -> Iterator[tuple[FrequencyFilter, FrequencyFilter]]:
-    """Filters of words and of pairs that hold the shards in ``rows`` (kind, shard, bits), FILTER_BYTES at a time."""
-    held, size = {}, 0
+        return found
 
-    def block():
-        for kind in (0, 1):
-            parts = [held.pop((kind, s), np.zeros(0, dtype=np.uint64)) for s in range(shards)]
-            yield FrequencyFilter(np.concatenate(parts), np.cumsum([0, *map(len, parts)]))
 
-    for row in rows:
-        if held and size + len(row.bits) > FILTER_BYTES:
-            yield tuple(block())
-            size = 0
-        held[row.kind, row.shard] = np.frombuffer(row.bits, dtype=np.uint64)
-        size += len(row.bits)
-    if held:
-        yield tuple(block())
-
-
-def read_blocks(sent: list[Broadcast]) -> Iterator[tuple[FrequencyFilter, FrequencyFilter]]:
-    """The broadcast blocks; a single one stays in memory, several are read anew each time."""
-    for block in sent:
-        path = getattr(block, "_path", None)
-        yield block.load_from_path(path) if len(sent) > 1 and path else block.value
-
-
-def joined_batches(batches: Iterable[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    """``batches`` put together until they hold ``least`` bytes."""
-    held, size = [], 0
-    for batch in batches:
-        held.append(batch)
-        size += batch.nbytes
-        if size >= least:
-            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
-            held, size = [], 0
-    if held:
-        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+@functools.lru_cache(maxsize=1)
+def open_filters(file: str, starts: bytes) -> tuple[FrequencyFilter, FrequencyFilter]:
+    """Filters of words and of pairs in a file that Spark has sent to this machine."""
+    words = np.memmap(SparkFiles.get(file), dtype="<u8", mode="r")
+    return tuple(FrequencyFilter(words, s) for s in np.frombuffer(starts, dtype=np.int64).reshape(2, -1))
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """What scoring needs besides the filter: exact counts of frequent words, totals."""
+    """The filters' file and places in it, exact counts of frequent words, and totals.
+
+    ``mistaken`` bounds the pairs that the filter finds by mistake after any one word.
+    """
 
+    file: str
+    starts: bytes
     head: np.ndarray
     head_counts: np.ndarray
     tokens: int
     distinct: int
+    mistaken: float
 
 
 def _gather(docs: DataFrame, shards: int) -> DataFrame:
@@ -174,7 +162,7 @@ def _gather(docs: DataFrame, shards: int) -> DataFrame:
 
     def count(batches):
         for batch in batches:
-            for low, high in row_slices(batch.column(0), SLICE_BYTES):
+            for low, high in row_slices(batch.column(0), COUNTED_BYTES):
                 tokens, text = token_hashes(batch.column(0).slice(low, high - low))
                 words, n_words = np.unique(tokens, return_counts=True)
                 pairs, n_pairs = np.unique(pair_keys(tokens, text)[0], return_counts=True)
@@ -200,8 +188,8 @@ def _sum_counts(frame: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return keys[first], np.add.reduceat(counts, first) if len(keys) else counts
 
 
-def train_language_model(spark: SparkSession, docs: DataFrame, work: Workspace) -> tuple[LanguageModel, list[Broadcast], DataFrame]:
-    """The model of ``docs`` (text), its filter's blocks and the exact counts (word, n) of words outside the head."""
+def train_language_model(spark: SparkSession, docs: DataFrame, work: Workspace) -> tuple[LanguageModel, DataFrame]:
+    """The model of ``docs`` (text) and the exact counts (word, n) of words outside the head."""
     ship_package(spark)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(1, math.ceil(size / SHARD_TEXT_BYTES))
@@ -210,13 +198,14 @@ def train_language_model(spark: SparkSession, docs: DataFrame, work: Workspace)
     def summarise(frame: pd.DataFrame) -> pd.DataFrame:
         kind, shard = int(frame["kind"].iloc[0]), int(frame["shard"].iloc[0])
         keys, counts = _sum_counts(frame)
+        words = build_shard(keys, counts)
         return pd.DataFrame({
-            "kind": [kind], "shard": [shard], "bits": [build_shard(keys, counts).tobytes()],
+            "kind": [kind], "shard": [shard], "bits": [words.tobytes()], "mistaken": [false_hits(words)],
             "keys": [keys.astype("<i8").tolist() if kind == 0 else None],
             "counts": [counts.tolist() if kind == 0 else None]})
 
     summed = work.store(gathered.groupBy("kind", "shard").applyInPandas(
-        summarise, "kind int, shard long, bits binary, keys array<long>, counts array<long>"), "counts")
+        summarise, "kind int, shard long, bits binary, mistaken double, keys array<long>, counts array<long>"), "counts")
     words = work.store(summed.filter("kind = 0").select(F.explode(F.arrays_zip("keys", "counts")).alias("w")).select(
         F.col("w.keys").alias("word"), F.col("w.counts").alias("n")), "words")
     totals = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("distinct")).first()
@@ -232,30 +221,54 @@ def train_language_model(spark: SparkSession, docs: DataFrame, work: Workspace)
     hashes = np.array(head["word"], dtype=np.int64).astype(np.uint64)
     order = np.argsort(hashes)
 
-    stored = summed.select("kind", "shard", "bits").toLocalIterator()
-    blocks = [spark.sparkContext.broadcast(block) for block in filter_blocks(stored, shards)]
-    model = LanguageModel(hashes[order], np.array(head["n"], dtype=np.int64)[order], int(totals.tokens), int(totals.distinct))
-    return model, blocks, words.filter(grade < least)
+    file, starts = send_filter(spark, summed, shards)
+    # After one word, every other could be mistaken for a pair; few words see four deviations more than the mean.
+    mistaken = totals.distinct * (summed.filter("kind = 1").agg(F.max("mistaken")).first()[0] or 0.0)
+    model = LanguageModel(file, starts, hashes[order], np.array(head["n"], dtype=np.int64)[order], int(totals.tokens),
+                          int(totals.distinct), mistaken + 4 * math.sqrt(mistaken))
+    return model, words.filter(grade < least)
 
 
-def score_slice(model: LanguageModel, blocks: Iterable[tuple[FrequencyFilter, FrequencyFilter]], column: pa.Array) -> dict[str, list | np.ndarray]:
-    """Scores of each text, and its words that the head lacks."""
-    n = len(column)
-    tokens, text = token_hashes(column)
+def send_filter(spark: SparkSession, summed: DataFrame, shards: int) -> tuple[str, bytes]:
+    """Have Spark send the shards in ``summed`` (kind, shard, bits) to all executors as one file.
+
+    Returns its name and where each kind's shards start. The driver writes one shard after the other.
+    """
+    sizes = np.zeros((2, shards), dtype=np.int64)
+    for kind, shard, size in summed.select("kind", "shard", F.octet_length("bits")).collect():
+        sizes[kind, shard] = size // 8
+    starts = np.cumsum([0, *sizes.ravel()])
+    starts = np.stack([starts[: shards + 1], starts[shards:]])
+    path = os.path.join(tempfile.mkdtemp(prefix="horizoncast-"), f"{uuid.uuid4().hex}.filter")
+    with open(path, "wb") as f:
+        f.truncate(8 * max(1, int(starts[-1, -1])))
+        for row in summed.select("kind", "shard", "bits").toLocalIterator():
+            f.seek(8 * int(starts[row.kind, row.shard]))
+            f.write(row.bits)
+    spark.sparkContext.addFile(path)
+    return os.path.basename(path), starts.tobytes()
+
+
+def token_logs(model: LanguageModel, of_words: FrequencyFilter, of_pairs: FrequencyFilter, tokens: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Log10 probability of each token after the one before it."""
     distinct, place = np.unique(tokens, return_inverse=True)
-    singles, doubles = np.append(distinct, END), pair_keys(tokens, text)[0]
-    counts, pairs = np.zeros(len(singles)), np.zeros(len(doubles))
-    for of_words, of_pairs in blocks:
-        counts += of_words.counts(singles)
-        pairs += of_pairs.counts(doubles)
+    level = of_words.levels(np.append(distinct, END))
     before = np.full(len(tokens), len(distinct))
     same = text[1:] == text[:-1]
     before[1:][same] = place[:-1][same]
-    context = counts[before]
-    pairs = np.minimum(pairs, context)
-    plain = (counts[place] + 1) / (model.tokens + model.distinct + 1)
-    logs = np.log10((pairs + SMOOTHING * plain) / (context + SMOOTHING))
+    context = level_counts(level, highest=True)[before]
+    pairs = np.minimum(level_counts(of_pairs.levels(pair_keys(tokens, text)[0])), context)
+    plain = (level_counts(level)[place] + 1) / (model.tokens + model.distinct + 1)
+    return np.log10((pairs + SMOOTHING * plain) / (context + SMOOTHING + model.mistaken))
+
 
+def score_slice(model: LanguageModel, of_words: FrequencyFilter, of_pairs: FrequencyFilter, column: pa.Array) -> dict[str, list | np.ndarray]:
+    """Scores of each text, and its words that the head lacks."""
+    n = len(column)
+    tokens, text = token_hashes(column)
+    logs = token_logs(model, of_words, of_pairs, tokens, text)
+
+    distinct, place = np.unique(tokens, return_inverse=True)
     at = np.searchsorted(model.head, distinct)
     at[at == len(model.head)] = 0
     exact = np.where(model.head[at] == distinct, model.head_counts[at], 0) if len(model.head) else np.zeros(len(distinct))
@@ -279,16 +292,16 @@ def score_texts(spark: SparkSession, docs: DataFrame, trains: Column) -> DataFra
     work = Workspace(spark, "language-model")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
                        trains.alias("trained"))
-    model, blocks, others = train_language_model(spark, docs.filter("trained").select("text"), work)
+    model, others = train_language_model(spark, docs.filter("trained").select("text"), work)
     sent = spark.sparkContext.broadcast(model)
 
     def score(batches):
-        # Larger slices, so that several blocks are read less often.
-        several = len(blocks) > 1
-        for batch in joined_batches(batches, SLICE_BYTES) if several else batches:
-            for low, high in row_slices(batch.column(3), *[SLICE_BYTES] * several):
+        model = sent.value
+        filters = open_filters(model.file, model.starts)
+        for batch in batches:
+            for low, high in row_slices(batch.column(3), SCORED_BYTES):
                 part = batch.slice(low, high - low)
-                scored = score_slice(sent.value, read_blocks(blocks), part.column(3))
+                scored = score_slice(model, *filters, part.column(3))
                 yield pa.RecordBatch.from_arrays([*part.columns[:3], *[pa.array(c) for c in scored.values()]],
                                                  names=["row", "doc_id", "trained", *scored])
 

@@ -12,6 +12,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -19,8 +20,8 @@ from horizoncast.llm import (
     attribution, hamming_search, language_model, mixing, near_duplicates, order_minhash, packing, secrets, token_files,
     toxicity,
 )
-from horizoncast.llm.encoding import tokenizer_path
-from horizoncast.session import run_dir
+from horizoncast.llm.encoding import id_encoder, read_tokenizer, tokenizer_path
+from horizoncast.session import Workspace, run_dir
 from pyspark.sql import functions as F
 
 ODD = [(1, None), (2, ""), (3, " \n\t "), (4, "word"), (5, "Zwei Wörter"), (5, "Zwei Wörter"), (None, "no id"), (7, "a  b\n   c ")]
@@ -168,22 +169,53 @@ def test_language_model_baseline_and_filter(spark, rows):
     n, v = sum(counts.values()), len(counts)
     want = sorted((len(w), sum(counts[x] > 0 for x in w), round(sum(math.log10((counts[x] + 1) / (n + v + 1)) for x in w), 6)) for w, _ in tokens)
     assert sorted((r.n_tokens, r.n_known, round(r.base_score, 6)) for r in got) == want
+    assert all(r.score <= 0 for r in got)
     keys = np.random.default_rng(0).integers(0, 1 << 63, 5000).astype(np.uint64) * np.uint64(2)
     true = np.arange(5000) % 50 + 1
     words = language_model.build_shard(keys, true)
-    read = language_model.FrequencyFilter(words, np.array([0, len(words)])).counts(keys)
-    assert (read >= language_model.level_counts(language_model.levels(true))).all()
-
-
-def test_language_model_keeps_every_pair_in_a_filter_of_several_blocks(spark, rows, monkeypatch):
-    def scores():
-        got = language_model.score_texts(spark, frame(spark, rows), F.lit(True)).collect()
-        return sorted((r.doc_id or 0, r.n_tokens, round(r.score, 6)) for r in got)
-
-    monkeypatch.setattr(language_model, "SHARD_TEXT_BYTES", 8 << 10)
-    whole = scores()
-    monkeypatch.setattr(language_model, "FILTER_BYTES", 4 << 10)
-    assert scores() == whole
+    read = language_model.FrequencyFilter(words, np.array([0, len(words)]))
+    assert (read.levels(keys) >= language_model.levels(true)).all() and (read.levels(keys) == language_model.levels(true)).mean() > 0.99
+    assert np.mean(read.levels(keys + np.uint64(1)) > 0) < 2 * language_model.false_hits(words) + 0.001 < 0.002
+
+
+@pytest.mark.parametrize("shard_bytes", [8 << 10, 8 << 20])
+def test_language_model_scores_equal_plain_counts(spark, rows, monkeypatch, shard_bytes):
+    """The same smoothing over exact counts, with their levels worked out one by one."""
+    monkeypatch.setattr(language_model, "SHARD_TEXT_BYTES", shard_bytes)
+    bounds, level = {}, 0
+    while len(bounds) < 20_000:
+        level += 1
+        alike = range(math.ceil(1.5 ** (level - 1)), math.ceil(1.5**level))
+        bounds |= {n: (alike[0], alike[-1]) for n in alike}
+    texts = [[*WORDS.findall((t or "").lower()), None] for _, t in rows]
+    words, pairs = Counter(w for t in texts for w in t), Counter(p for t in texts for p in zip([None, *t], t))
+    model, _ = language_model.train_language_model(spark, frame(spark, rows).select("text"), Workspace(spark, "test-language-model"))
+    room = 100 + model.mistaken
+
+    def chance(before, word):
+        low = min(bounds[pairs[before, word]][0] if pairs[before, word] else 0, bounds[words[before]][1])
+        return (low + 100 * (bounds[words[word]][0] + 1) / (words.total() + len(words) + 1)) / (bounds[words[before]][1] + room)
+
+    want = sorted((len(t), sum(math.log10(chance(*p)) for p in zip([None, *t], t))) for t in texts)
+    got = sorted((r.n_tokens, r.score) for r in language_model.score_texts(spark, frame(spark, rows), F.lit(True)).collect())
+    # A pair found by mistake may raise a score a little.
+    assert [n for n, _ in got] == [n for n, _ in want]
+    assert np.allclose([s for _, s in got], [s for _, s in want], rtol=2e-3)
+
+
+def test_next_word_probabilities_add_up_to_at_most_one(spark):
+    r = random.Random(5)
+    vocabulary = [prose(i, 1) + str(i) for i in range(30_000)]
+    texts = [" ".join(vocabulary[int(len(vocabulary) * r.random() ** 3)] for _ in range(400)) for _ in range(400)]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    model, _ = language_model.train_language_model(spark, df, Workspace(spark, "test-language-model"))
+    filters = language_model.open_filters(model.file, model.starts)
+    counts = Counter(w for t in texts for w in t.split())
+    for before in [w for w, _ in counts.most_common()][:: len(counts) // 12]:
+        tokens, text = language_model.token_hashes(pa.array([before, *[f"{before} {w}" for w in counts]]))
+        logs = language_model.token_logs(model, *filters, tokens, text)
+        second = np.searchsorted(text, np.arange(len(counts) + 1)) + 1
+        assert 0.1 < (10 ** logs[second]).sum() <= 1
 
 
 def test_fingerprints_follow_edits(spark):
@@ -195,6 +227,24 @@ def test_fingerprints_follow_edits(spark):
     assert 0.4 < near["a", "c"] < 1.0 and near["a", "d"] < 0.1 and near["a", "e"] == 0.0
 
 
+def test_fingerprints_of_text_without_blanks(spark):
+    r = random.Random(8)
+    dense, other = ("".join(chr(r.randint(0x4E00, 0x9000)) for _ in range(3000)) for _ in range(2))
+    texts = [(dense, "x" + dense), (dense, dense[:1500] + "x" + dense[1500:]), (dense, dense[:-1]), (dense, other)]
+    df = spark.createDataFrame(texts, "a string, b string")
+    df = order_minhash.with_fingerprint(order_minhash.with_fingerprint(df, "a", "of_a"), "b", "of_b")
+    near = [n for n, in df.select(order_minhash.likeness(F.col("of_a"), F.col("of_b"))).collect()]
+    assert min(near[:3]) > 0.9 and near[3] < 0.1
+
+
+def test_ids_of_letters_that_normalise_to_marks():
+    text = "GEL\u0130. \u0958, \ufb2a! caf\u00e9. word."
+    for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
+        path = tokenizer_path(name)
+        ids = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(id_encoder(read_tokenizer(path)).encode(text), "<u4").tolist() == ids
+
+
 def test_toxicity_learns_planted_words(spark):
     docs = [(i, prose(i, 60) + (" grobnak zifflor" if i % 4 == 0 else "")) for i in range(1200)]
     df = frame(spark, docs + ODD)
