@@ -1,6 +1,8 @@
 """Order MinHash fingerprints: likeness that falls with edit distance.
 
-A text is read as pieces of at most twelve characters that end at blanks. Its
+A text is read as pieces of at most twelve characters that end at blanks. Where
+a run without blanks is longer, a piece starts at each of its characters, so an
+edit changes only the pieces around it. A text's
 k-mers are runs of three pieces, each numbered by how often it occurred before.
 Hashes deal the k-mers into 64 registers; each register takes its two smallest,
 puts them back into text order and hashes the pair. So both lost and reordered
@@ -15,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-PIECE = r"\S{1,12}\s*"
+#: Group 1 is the piece. A word that ends within it is passed whole, a longer run by one character.
+PIECE = r"(?=(\S{1,12}\s*))(?:\S{1,12}+(?!\S)\s*|\S)"
 REGISTER_BITS = 6
 PLACE_BITS = 28
 _HASH_BITS = 63 - PLACE_BITS
@@ -40,7 +43,7 @@ def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
     kept = df.columns
     hashes, kmers, starts, numbered, chosen = (f"{name}_{part}" for part in ("h", "k", "s", "n", "c"))
     at = lambda column, i: F.get(F.col(column), i)
-    pieces = F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(PIECE), F.lit(0))
+    pieces = F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(PIECE), F.lit(1))
     df = df.withColumn(hashes, F.transform(pieces, lambda p: F.xxhash64(p)))
     df = df.withColumn(kmers, F.sort_array(F.transform(
         F.col(hashes), lambda h, i: _with_place(F.xxhash64(h, at(hashes, i + 1), at(hashes, i + 2)), i))))
