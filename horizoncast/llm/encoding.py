@@ -82,8 +82,14 @@ class _WordMemory(dict):
         self._blank = _BYTE_CHARACTERS[32] if first.startswith(_BYTE_CHARACTERS[32]) else ""
         self._lowers = "A" not in first
 
+    def _stays_letter(self, character: str) -> bool:
+        """Whether it still ends in a letter once normalised; some letters become a letter and a mark."""
+        normalizer = self._tokenizer.normalizer
+        return character.isalpha() and (
+            character.isascii() or normalizer is None or normalizer.normalize_str(character)[-1:].isalpha())
+
     def __missing__(self, word: str) -> bytes:
-        if len(word) > 1 and word[-1] in _CLOSING and word[-2].isalpha():
+        if len(word) > 1 and word[-1] in _CLOSING and self._stays_letter(word[-2]):
             found = self.closed(self[word[:-1]], word)
         elif word.isalpha() and max(word) <= self.plain:
             text = (word.lower() if self._lowers else word).encode().decode("latin-1").translate(_BYTE_CHARACTERS)

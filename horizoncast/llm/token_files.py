@@ -42,12 +42,14 @@ _SEGMENT = pa.schema([
 
 
 def train_dictionary(docs: DataFrame, tokenizer_json: str, end_id: int, width: int) -> bytes:
-    """Dictionary content from at most SAMPLE_DOCUMENTS documents of moderate length."""
-    texts = (
-        docs.select(F.col("text").cast("string").alias("text"))
-        .filter(F.length("text").between(1, SAMPLE_CHARS))
-        .orderBy(F.xxhash64("text")).limit(SAMPLE_DOCUMENTS).collect()
-    )
+    """Dictionary content from at most SAMPLE_DOCUMENTS different texts of moderate length.
+
+    They are chosen by hash alone, so no task sends texts that are not used.
+    """
+    hashed = docs.select(F.col("text").cast("string").alias("text")).filter(F.length("text").between(1, SAMPLE_CHARS)) \
+        .withColumn("hash", F.xxhash64("text"))
+    last = hashed.select("hash").distinct().orderBy("hash").limit(SAMPLE_DOCUMENTS).agg(F.max("hash")).first()[0]
+    texts = hashed.filter(F.col("hash") <= F.lit(last).cast("long")).dropDuplicates(["hash"]).orderBy("hash").collect()
     encoder, end = id_encoder(tokenizer_json), int(end_id).to_bytes(4, "little")
     samples = [narrow_ids(encoder.encode(r.text) + end, width) for r in texts]
     try:

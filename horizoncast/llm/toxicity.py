@@ -136,7 +136,8 @@ def fit_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame,
 
     extracted = texts.select("text", F.col("toxic").cast("int"), F.xxhash64("doc_id").alias("place")).mapInArrow(
         extract, "toxic int, place long, features binary")
-    fitted = extracted.coalesce(1).mapInArrow(train, "feature long, weight double")
+    # A shuffle, so that all tasks read documents and only features meet in one.
+    fitted = extracted.repartition(1).mapInArrow(train, "feature long, weight double")
     return {r.feature: r.weight for r in fitted.collect()}
 
 
