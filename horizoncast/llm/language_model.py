@@ -27,7 +27,6 @@ from __future__ import annotations
 import functools
 import math
 import os
-import tempfile
 import uuid
 from dataclasses import dataclass
 
@@ -126,9 +125,10 @@ class FrequencyFilter:
         while len(alive):
             block, picks = _entry(keys[alive], level, blocks[alive])
             at = start[alive] + block * BLOCK_WORDS
+            held = np.ones(len(alive), dtype=np.uint64)
             for word in range(BLOCK_WORDS):
-                held = (self.words[at + word] >> _bit(picks, word)) & np.uint64(1) == 1
-                alive, at, picks = alive[held], at[held], picks[held]
+                held &= self.words[at + word] >> _bit(picks, word)
+            alive = alive[held == 1]
             found[alive] = level
             level += 1
         return found
@@ -137,7 +137,7 @@ class FrequencyFilter:
 @functools.lru_cache(maxsize=1)
 def open_filters(file: str, starts: bytes) -> tuple[FrequencyFilter, FrequencyFilter]:
     """Filters of words and of pairs in a file that Spark has sent to this machine."""
-    words = np.memmap(SparkFiles.get(file), dtype="<u8", mode="r")
+    words = np.asarray(np.memmap(SparkFiles.get(file), dtype="<u8", mode="r"))
     return tuple(FrequencyFilter(words, s) for s in np.frombuffer(starts, dtype=np.int64).reshape(2, -1))
 
 
@@ -224,6 +224,7 @@ def train_language_model(spark: SparkSession, docs: DataFrame, work: Workspace)
     file, starts = send_filter(spark, summed, shards)
     # After one word, every other could be mistaken for a pair; few words see four deviations more than the mean.
     mistaken = totals.distinct * (summed.filter("kind = 1").agg(F.max("mistaken")).first()[0] or 0.0)
+    work.drop("counts")
     model = LanguageModel(file, starts, hashes[order], np.array(head["n"], dtype=np.int64)[order], int(totals.tokens),
                           int(totals.distinct), mistaken + 4 * math.sqrt(mistaken))
     return model, words.filter(grade < least)
@@ -239,7 +240,7 @@ def send_filter(spark: SparkSession, summed: DataFrame, shards: int) -> tuple[st
         sizes[kind, shard] = size // 8
     starts = np.cumsum([0, *sizes.ravel()])
     starts = np.stack([starts[: shards + 1], starts[shards:]])
-    path = os.path.join(tempfile.mkdtemp(prefix="horizoncast-"), f"{uuid.uuid4().hex}.filter")
+    path = os.path.join(SparkFiles.getRootDirectory(), f"{uuid.uuid4().hex}.filter")
     with open(path, "wb") as f:
         f.truncate(8 * max(1, int(starts[-1, -1])))
         for row in summed.select("kind", "shard", "bits").toLocalIterator():
@@ -249,9 +250,9 @@ def send_filter(spark: SparkSession, summed: DataFrame, shards: int) -> tuple[st
     return os.path.basename(path), starts.tobytes()
 
 
-def token_logs(model: LanguageModel, of_words: FrequencyFilter, of_pairs: FrequencyFilter, tokens: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """Log10 probability of each token after the one before it."""
-    distinct, place = np.unique(tokens, return_inverse=True)
+def token_logs(model: LanguageModel, of_words: FrequencyFilter, of_pairs: FrequencyFilter, tokens: np.ndarray, text: np.ndarray,
+               distinct: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Log10 probability of each token after the one before it; token i is ``distinct[place[i]]``."""
     level = of_words.levels(np.append(distinct, END))
     before = np.full(len(tokens), len(distinct))
     same = text[1:] == text[:-1]
@@ -266,9 +267,8 @@ def score_slice(model: LanguageModel, of_words: FrequencyFilter, of_pairs: Frequ
     """Scores of each text, and its words that the head lacks."""
     n = len(column)
     tokens, text = token_hashes(column)
-    logs = token_logs(model, of_words, of_pairs, tokens, text)
-
     distinct, place = np.unique(tokens, return_inverse=True)
+    logs = token_logs(model, of_words, of_pairs, tokens, text, distinct, place)
     at = np.searchsorted(model.head, distinct)
     at[at == len(model.head)] = 0
     exact = np.where(model.head[at] == distinct, model.head_counts[at], 0) if len(model.head) else np.zeros(len(distinct))

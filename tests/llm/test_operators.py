@@ -213,7 +213,7 @@ def test_next_word_probabilities_add_up_to_at_most_one(spark):
     counts = Counter(w for t in texts for w in t.split())
     for before in [w for w, _ in counts.most_common()][:: len(counts) // 12]:
         tokens, text = language_model.token_hashes(pa.array([before, *[f"{before} {w}" for w in counts]]))
-        logs = language_model.token_logs(model, *filters, tokens, text)
+        logs = language_model.token_logs(model, *filters, tokens, text, *np.unique(tokens, return_inverse=True))
         second = np.searchsorted(text, np.arange(len(counts) + 1)) + 1
         assert 0.1 < (10 ** logs[second]).sum() <= 1
 
