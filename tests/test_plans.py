@@ -36,3 +36,9 @@ def test_stitch_combines_before_the_shuffle(spark, data_dir):
 def test_latest_rows_limit_each_station_before_the_shuffle(spark, data_dir):
     text = plan(Q.last_hours_window(spark, f"{data_dir}/sf0.001"))
     assert "WindowGroupLimit" in text
+
+
+def test_weather_effects_broadcast_no_hourly_series(spark, data_dir):
+    for job in (Q.rain_effect, Q.ventilation_response):
+        for line in plan(job(spark, f"{data_dir}/sf0.001")).splitlines():
+            assert "BroadcastHashJoin" not in line or "observed_at" not in line, line
