@@ -32,7 +32,7 @@ def aqi_rolling_long(g: DataFrame, windows: Sequence[int] = spec.ROLLING_WINDOWS
     def build(w):
         return [*fx.rolling_columns(w, windows=windows), fx.deviation_column(w)]
 
-    wide = fx.windowed(g, max(windows), 0, build)
+    wide = fx.windowed(g, max(windows), 0, build, prepare=fx.AQI_DAYS)
     arr = F.array(*[
         F.struct(F.lit(n).alias("window_h"), *[F.col(f"aqi_rolling_{a}_{n}h").alias(f"{a}_aqi")
                                                 for a in ("mean", "std", "max", "min")])
@@ -77,7 +77,7 @@ def target_day_windows(wg: DataFrame, horizons: Sequence[int] = spec.HORIZONS) -
             out += fx.target_day_columns(w, h, f"fc{h}_")
         return out
 
-    wide = fx.windowed(wg, 0, max(horizons), build, prepare=fx.day_columns)
+    wide = fx.windowed(wg, 0, max(horizons), build, prepare=(fx.day_columns,))
     return fx.long_by_horizon(wide, horizons, names)
 
 
@@ -90,7 +90,7 @@ def lead_time_windows(wg: DataFrame, horizons: Sequence[int] = spec.HORIZONS) ->
             out += fx.lead_window_columns(w, h, f"fc{h}_")
         return out
 
-    wide = fx.windowed(wg, 0, max(horizons), build)
+    wide = fx.windowed(wg, 0, max(horizons), build, prepare=fx.AHEAD_DAYS)
     return fx.long_by_horizon(wide, horizons, names)
 
 

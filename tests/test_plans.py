@@ -42,3 +42,10 @@ def test_weather_effects_broadcast_no_hourly_series(spark, data_dir):
     for job in (Q.rain_effect, Q.ventilation_response):
         for line in plan(job(spark, f"{data_dir}/sf0.001")).splitlines():
             assert "BroadcastHashJoin" not in line or "observed_at" not in line, line
+
+
+def test_long_windows_do_not_read_every_hour_again(spark, data_dir):
+    for job in (Q.aqi_rolling_stats, Q.feature_table_build, Q.lead_time_windows):
+        text = job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+        frames = [(int(a), int(b)) for a, b in re.findall(r"specifiedwindowframe\(RowFrame, (-?\d+), (-?\d+)\)", text)]
+        assert frames and max(b - a for a, b in frames) < 24
