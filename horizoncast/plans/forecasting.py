@@ -115,39 +115,29 @@ def permutation_importance(test: DataFrame, models: Mapping[int, LinearModel], r
                            seed: int = 42, bucket_rows: int = 1_000_000) -> DataFrame:
     """Mean fall in test R-squared when one feature's values are shuffled among test rows.
 
-    Each (feature, repeat) copy of the test rows gets a random key; rows are
-    numbered by time and by that key inside random buckets of about
-    ``bucket_rows`` rows, and row i takes the feature value of the row whose
-    random number is i. Every row keeps exactly one partner, so the shuffled
-    column is a permutation of the original values.
+    For each repeat the test rows are put in a random order inside random buckets of about ``bucket_rows`` rows.
+    Every row takes the feature's value of the row before it, and the first one that of the last, so the
+    shuffled column is a permutation of the original values. One order serves all features, each shuffled on
+    its own, so the rows are dealt out once for each repeat.
     """
     feats = list(next(iter(models.values())).features)
     counts = {r[H]: r["n"] for r in test.groupBy(H).agg(F.count(F.lit(1)).alias("n")).collect()}
     n_buckets = max(1, max(counts.values(), default=1) // bucket_rows)
-    ident = F.struct(F.col(ST), F.col(TS))
-    copies = F.array(*[F.struct(F.lit(f).alias("feature"), F.lit(r).alias("rep")) for f in feats for r in range(1, repeats + 1)])
-    base = test.select(ST, TS, H, "y", *feats, F.inline(copies))
-    keyed = base.select(
-        "*",
-        F.pmod(F.xxhash64(ident, F.col("feature"), F.col("rep"), F.lit(seed)), F.lit(n_buckets)).alias("_bk"),
-        F.xxhash64(ident, F.col("feature"), F.col("rep"), F.lit(seed + 1)).alias("_u"),
+    copies = test.select(ST, TS, H, "y", *feats, F.explode(F.array(*[F.lit(r) for r in range(1, repeats + 1)])).alias("rep"))
+    keyed = copies.select(
+        H, "rep", "y", *feats,
+        F.pmod(F.xxhash64(ST, TS, "rep", F.lit(seed)), F.lit(n_buckets)).alias("_bk"),
+        F.xxhash64(ST, TS, "rep", F.lit(seed + 1)).alias("_u"),
     )
-    part = Window.partitionBy(H, "feature", "rep", "_bk")
-    numbered = keyed.select(
-        "*",
-        F.row_number().over(part.orderBy(ST, TS)).alias("_i"),
-        F.row_number().over(part.orderBy("_u", ST, TS)).alias("_j"),
-    )
-    donor_val = F.coalesce(*[F.when(F.col("feature") == f, F.col(f)) for f in feats])
-    donors = numbered.select(H, "feature", "rep", "_bk", F.col("_j").alias("_i"), donor_val.alias("_v"))
-    paired = numbered.join(donors, [H, "feature", "rep", "_bk", "_i"])
-    exprs = None
+    part = Window.partitionBy(H, "rep", "_bk").orderBy("_u", "y", *feats)
+    whole = part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    donor, final = F.lag(F.struct(*feats)).over(part), F.last(F.struct(*feats)).over(whole)
+    paired = keyed.select(H, "rep", "y", *feats, F.coalesce(donor, final).alias("_donor"))
+    shuffled = None
     for h, m in models.items():
-        for f in feats:
-            p = m.prediction({f: F.col("_v")})
-            cond = (F.col(H) == h) & (F.col("feature") == f)
-            exprs = F.when(cond, p) if exprs is None else exprs.when(cond, p)
-    scored = paired.select(H, "feature", "rep", "y", exprs.alias("pred"))
+        each = F.array(*[F.struct(F.lit(f).alias("feature"), m.prediction({f: F.col(f"_donor.{f}")}).alias("pred")) for f in feats])
+        shuffled = F.when(F.col(H) == h, each) if shuffled is None else shuffled.when(F.col(H) == h, each)
+    scored = paired.select(H, "rep", "y", F.inline(shuffled))
     per_rep = scored.groupBy(H, "feature", "rep").agg(r2_score(F.col("y"), F.col("pred")).alias("r2"))
     base_r2 = predict_by_group(test, models).groupBy(H).agg(r2_score(F.col("y"), F.col("prediction")).alias("base_r2"))
     mean_r2 = per_rep.groupBy(H, "feature").agg(F.avg("r2").alias("_m"))
