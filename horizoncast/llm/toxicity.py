@@ -15,6 +15,7 @@ columns cannot clash and cannot influence a score.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from horizoncast.llm.words import MARKS, mix, row_slices, word_hashes
+from horizoncast.llm.words import MARKS, SLICE_BYTES, mix, row_slices, word_hashes
 from horizoncast.session import ship_package
 
 FEATURE_BITS = 20
@@ -58,6 +59,11 @@ def text_features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(rows), (np.concatenate(features) >> np.uint64(64 - FEATURE_BITS)).astype(np.int64)
 
 
+def _slices(column: pa.Array) -> Iterator[tuple[int, int]]:
+    """Row ranges of about a megabyte of text; their n-grams take some thirty times that."""
+    return row_slices(column, SLICE_BYTES)
+
+
 def _distinct(rows: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     pairs = np.unique((rows << FEATURE_BITS) | features)
     return pairs >> FEATURE_BITS, pairs & ((1 << FEATURE_BITS) - 1)
@@ -87,6 +93,32 @@ class Ftrl:
         self.n[at] = grown
 
 
+def training_examples(batches: Iterable[pa.RecordBatch], least_documents: int) -> list[tuple[np.ndarray, int]]:
+    """(coordinates, label) of every text in ``batches`` of (toxic, place, features), sorted by place and features.
+
+    Copies of a row count once, and coordinates of fewer than ``least_documents`` texts are left out. All texts share
+    one array: an object for each would take several times the memory, and the worker would keep it.
+    """
+    frequency = np.zeros(1 << FEATURE_BITS, dtype=np.int64)
+    data, texts, last = bytearray(), [], None
+    for batch in batches:
+        for toxic, place, features in zip(*batch.columns):
+            row = place.as_py(), features.as_py()
+            if row != last:
+                last = row
+                frequency[np.frombuffer(row[1], dtype="<i4")] += 1
+                texts.append((len(data) // 4, (len(data) + len(row[1])) // 4, toxic.as_py()))
+                data += row[1]
+    features, common = np.frombuffer(data, dtype="<i4"), frequency >= least_documents
+    examples, end = [], 0
+    for low, high, toxic in texts:
+        kept = features[low:high][common[features[low:high]]]
+        start, end = end, end + len(kept)
+        features[start:end] = kept
+        examples.append((features[start:end], toxic))
+    return examples
+
+
 def fold_of(doc_id: Column, folds: int) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % folds
 
@@ -107,7 +139,7 @@ def fit_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame,
 
     def extract(batches):
         for batch in batches:
-            for low, high in row_slices(batch.column(0)):
+            for low, high in _slices(batch.column(0)):
                 rows, features = _distinct(*text_features(batch.column(0).slice(low, high - low)))
                 ends = np.searchsorted(rows, np.arange(high - low + 1))
                 yield pa.RecordBatch.from_arrays(
@@ -116,16 +148,7 @@ def fit_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame,
                     names=["toxic", "place", "features"])
 
     def train(batches):
-        seen = {}
-        for batch in batches:
-            for toxic, place, features in zip(*(batch.column(i).to_pylist() for i in range(3))):
-                seen[place, features] = toxic
-        model, frequency = Ftrl(settings), np.zeros(1 << FEATURE_BITS, dtype=np.int64)
-        for _, features in seen:
-            frequency[np.frombuffer(features, dtype="<i4")] += 1
-        common = frequency >= settings.least_documents
-        arrays = [(np.frombuffer(f, dtype="<i4"), seen[p, f]) for p, f in sorted(seen)]
-        examples = [(a[common[a]], toxic) for a, toxic in arrays]
+        model, examples = Ftrl(settings), training_examples(batches, settings.least_documents)
         order = np.random.default_rng(0)
         for _ in range(settings.passes if examples else 0):
             for i in order.permutation(len(examples)):
@@ -137,7 +160,7 @@ def fit_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame,
     extracted = texts.select("text", F.col("toxic").cast("int"), F.xxhash64("doc_id").alias("place")).mapInArrow(
         extract, "toxic int, place long, features binary")
     # A shuffle, so that all tasks read documents and only features meet in one.
-    fitted = extracted.repartition(1).mapInArrow(train, "feature long, weight double")
+    fitted = extracted.repartition(1).sortWithinPartitions("place", "features").mapInArrow(train, "feature long, weight double")
     return {r.feature: r.weight for r in fitted.collect()}
 
 
@@ -159,7 +182,7 @@ def score_toxicity(spark: SparkSession, docs: DataFrame, weights: dict[int, floa
         for feature, weight in sent.value.items():
             dense[feature] = weight
         for batch in batches:
-            for low, high in row_slices(batch.column(text)):
+            for low, high in _slices(batch.column(text)):
                 part = batch.slice(low, high - low)
                 rows, features = text_features(part.column(text))
                 known = dense[features] != 0

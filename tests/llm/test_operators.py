@@ -245,6 +245,20 @@ def test_ids_of_letters_that_normalise_to_marks():
         assert np.frombuffer(id_encoder(read_tokenizer(path)).encode(text), "<u4").tolist() == ids
 
 
+def test_toxicity_examples_share_one_array():
+    """Texts of made-up coordinates, as one task receives them."""
+    r = np.random.default_rng(1)
+    sets = [np.unique(r.integers(0, 300, 40)).astype("<i4") for _ in range(30)]
+    places = sorted(range(30), key=lambda i: (i // 2, sets[i].tobytes()))
+    rows = [(i % 2, i // 2, sets[i].tobytes()) for i in places for _ in range(2)]
+    batches = [pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows[at : at + 7])], names=["toxic", "place", "features"])
+               for at in range(0, 60, 7)]
+    got = toxicity.training_examples(batches, 4)
+    seen = Counter(np.concatenate(sets).tolist())
+    assert [(f.tolist(), toxic) for f, toxic in got] == [([x for x in sets[i].tolist() if seen[x] >= 4], i % 2) for i in places]
+    assert len({f.__array_interface__["data"][0] - 4 * sum(len(g) for g, _ in got[:k]) for k, (f, _) in enumerate(got)}) == 1
+
+
 def test_toxicity_learns_planted_words(spark):
     docs = [(i, prose(i, 60) + (" grobnak zifflor" if i % 4 == 0 else "")) for i in range(1200)]
     df = frame(spark, docs + ODD)
