@@ -27,6 +27,7 @@ def test_upsert_is_idempotent_and_keeps_other_rows(spark, tmp_path):
     store.upsert(spark, path, upd, str(tmp_path / "stage"))
     got = {r["station_id"]: r["aqi"] for r in spark.read.parquet(path).collect()}
     assert got == {1: None, 2: 2.0}
+    assert not list((tmp_path / "stage").glob("*")), "an upsert leaves no staged copies behind"
 
 
 def test_stitch_stream_equals_batch(spark, data_dir):
