@@ -19,8 +19,9 @@ from array import array
 import numpy as np
 from tokenizers import Tokenizer
 
-REMEMBERED_WORDS = 1_800_000
+REMEMBERED_WORDS = 1_000_000
 REMEMBERED_CHARS = 64
+SEEN_PLACES = 1 << 23
 
 _INSIDE_BLANKS = re.compile(r"\s (?:\s|\Z)")
 _CUT = re.compile(r"(?<=\S)(?= )|(?= \S)")
@@ -71,6 +72,7 @@ class _WordMemory(dict):
 
     Words of plain letters are one unit before merging, so their tokens come
     straight from the merge model; everything else takes the whole tokenizer.
+    Once the memory is half full, a word is remembered from its second occurrence on: most distinct words never recur.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -81,6 +83,7 @@ class _WordMemory(dict):
         first = self._tokenizer.encode(" A", add_special_tokens=False).tokens[0]
         self._blank = _BYTE_CHARACTERS[32] if first.startswith(_BYTE_CHARACTERS[32]) else ""
         self._lowers = "A" not in first
+        self._seen = bytearray(SEEN_PLACES)  # by hash; a word that shares its place is remembered at once
 
     def _stays_letter(self, character: str) -> bool:
         """Whether it still ends in a letter once normalised; some letters become a letter and a mark."""
@@ -97,7 +100,11 @@ class _WordMemory(dict):
         else:
             found = self.whole(" " + word)
         if len(word) <= REMEMBERED_CHARS and len(self) < REMEMBERED_WORDS:
-            self[word] = found
+            place = hash(word) % SEEN_PLACES
+            if len(self) < REMEMBERED_WORDS // 2 or self._seen[place]:
+                self[word] = found
+            else:
+                self._seen[place] = 1
         return found
 
     def parts(self, text: str) -> tuple[list[str], list[bytes]]:
