@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 import numpy as np
 from pyspark.sql import functions as F
 
+from horizoncast import queries as Q
 from horizoncast.functions.timeparse import parse_payload_hour
 from horizoncast.plans import training
 from horizoncast.sources.payloads import flatten_aq
@@ -60,3 +61,8 @@ def test_payload_hours_are_read_without_a_function_for_each_element(spark, data_
     texts = ["2024-02-29T23:00", "2023-02-29T00:00", "2024-01-01 05:00", "2024-01-01T05:00:00", "2024-01-01T24:00", "24-1-1T1:00", "", None]
     got = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_payload_hour(F.col("t")).alias("x")).collect()
     assert [r.x for r in got] == [datetime(2024, 2, 29, 23), *[None] * 7]
+
+
+def test_standardisation_stitches_the_series_once(spark, data_dir):
+    files = Q.feature_standardize(spark, f"{data_dir}/sf0.001").inputFiles()
+    assert len({f.split("/series/")[1].split("/aq/")[0] for f in files if "/series/" in f and "/aq/" in f}) == 1
