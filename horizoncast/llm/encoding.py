@@ -19,7 +19,8 @@ from array import array
 import numpy as np
 from tokenizers import Tokenizer
 
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 400_000
+FIRST_WORDS = 50_000
 REMEMBERED_CHARS = 64
 SEEN_PLACES = 1 << 23
 
@@ -72,7 +73,7 @@ class _WordMemory(dict):
 
     Words of plain letters are one unit before merging, so their tokens come
     straight from the merge model; everything else takes the whole tokenizer.
-    Once the memory is half full, a word is remembered from its second occurrence on: most distinct words never recur.
+    After the first ``FIRST_WORDS``, a word is remembered from its second occurrence on: most distinct words never recur.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -101,7 +102,7 @@ class _WordMemory(dict):
             found = self.whole(" " + word)
         if len(word) <= REMEMBERED_CHARS and len(self) < REMEMBERED_WORDS:
             place = hash(word) % SEEN_PLACES
-            if len(self) < REMEMBERED_WORDS // 2 or self._seen[place]:
+            if len(self) < FIRST_WORDS or self._seen[place]:
                 self[word] = found
             else:
                 self._seen[place] = 1

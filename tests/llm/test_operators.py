@@ -17,7 +17,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from horizoncast.llm import (
-    attribution, hamming_search, language_model, mixing, near_duplicates, order_minhash, packing, secrets, token_files,
+    attribution, encoding, hamming_search, language_model, mixing, near_duplicates, order_minhash, packing, secrets, token_files,
     toxicity,
 )
 from horizoncast.llm.encoding import id_encoder, read_tokenizer, tokenizer_path
@@ -314,3 +314,11 @@ def test_empty_tables(spark):
 def test_folds_use_the_id_as_text(spark):
     ids = spark.range(50).select("id", toxicity.fold_of(F.col("id"), 5).alias("fold")).collect()
     assert all(r.fold == zlib.crc32(str(r.id).encode()) % 5 for r in ids)
+
+
+def test_encoders_do_not_fill_their_memory_with_words_met_once(monkeypatch):
+    monkeypatch.setattr(encoding, "FIRST_WORDS", 100, raising=False)
+    encoder = encoding.IdEncoder(read_tokenizer(tokenizer_path("byte_bpe_50k.json")))
+    once = encoder.encode(" ".join(f"w{i}" for i in range(3000)))
+    assert len(encoder) < 200
+    assert encoder.encode(" ".join(f"w{i}" for i in range(3000))) == once and len(encoder) > 2500
