@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from horizoncast import queries as Q
 from horizoncast.functions.timeparse import parse_payload_hour
+from horizoncast.operators.blocks import with_blocks
 from horizoncast.plans import training
 from horizoncast.sources.payloads import flatten_aq
 from horizoncast.sources.tables import read_table
@@ -66,3 +67,14 @@ def test_payload_hours_are_read_without_a_function_for_each_element(spark, data_
 def test_standardisation_stitches_the_series_once(spark, data_dir):
     files = Q.feature_standardize(spark, f"{data_dir}/sf0.001").inputFiles()
     assert len({f.split("/series/")[1].split("/aq/")[0] for f in files if "/series/" in f and "/aq/" in f}) == 1
+
+
+def test_blocks_copy_context_without_a_function_for_each_element(spark):
+    hours = [-1, 0, 2, 3, 94, 95, 96, 99]
+    rows = spark.createDataFrame([(1, T0.replace(year=1970) + timedelta(hours=h)) for h in hours] + [(1, None)],
+                                 "station_id long, observed_at timestamp_ntz")
+    blocked = with_blocks(rows, before=2, after=3, block_hours=96)
+    assert "lambdafunction" not in blocked._jdf.queryExecution().optimizedPlan().toString()
+    got = sorted((hours.index(int((r.observed_at - datetime(1970, 1, 1)).total_seconds() // 3600)), r._home, r._blk) for r in blocked.collect())
+    assert got == [(0, -1, -1), (0, -1, 0), (1, 0, -1), (1, 0, 0), (2, 0, -1), (2, 0, 0), (3, 0, 0), (4, 0, 0), (4, 0, 1),
+                   (5, 0, 0), (5, 0, 1), (6, 1, 0), (6, 1, 1), (7, 1, 1)]
