@@ -78,3 +78,8 @@ def test_blocks_copy_context_without_a_function_for_each_element(spark):
     got = sorted((hours.index(int((r.observed_at - datetime(1970, 1, 1)).total_seconds() // 3600)), r._home, r._blk) for r in blocked.collect())
     assert got == [(0, -1, -1), (0, -1, 0), (1, 0, -1), (1, 0, 0), (2, 0, -1), (2, 0, 0), (3, 0, 0), (4, 0, 0), (4, 0, 1),
                    (5, 0, 0), (5, 0, 1), (6, 1, 0), (6, 1, 1), (7, 1, 1)]
+
+
+def test_model_rows_are_not_shuffled_again_by_station(spark, data_dir):
+    rows = Q._compact_rows(spark, f"{data_dir}/sf0.001")
+    assert "Join" not in rows._jdf.queryExecution().executedPlan().toString().split("Window")[0]
