@@ -83,3 +83,18 @@ def test_blocks_copy_context_without_a_function_for_each_element(spark):
 def test_model_rows_are_not_shuffled_again_by_station(spark, data_dir):
     rows = Q._compact_rows(spark, f"{data_dir}/sf0.001")
     assert "Join" not in rows._jdf.queryExecution().executedPlan().toString().split("Window")[0]
+
+
+def test_finding_splits_does_not_read_the_wide_table_again(spark):
+    wide = spark.createDataFrame([(1, T0 + timedelta(hours=h), float(h), float(h), 1.0, 2.0) for h in range(300)],
+                                 "station_id long, observed_at timestamp_ntz, aqi double, aqi_lag_24h double, x double, aqi_target_24h double")
+    runs = spark.sparkContext.accumulator(0)
+
+    def count(frames):
+        for frame in frames:
+            runs.add(len(frame))
+            yield frame
+
+    rows = Q._horizon_rows(wide.mapInPandas(count, wide.schema), 24, ["aqi", "x"], "splits")
+    assert {r["split"]: r["count"] for r in rows.groupBy("split").count().collect()} == {"fit": 216, "validation": 24, "test": 60}
+    assert runs.value == 300
